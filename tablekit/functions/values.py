@@ -121,34 +121,18 @@ def python_float_text(d: Column) -> Column:
 
 # -- dates -----------------------------------------------------------------
 
-def _ymd(y: Column, m: Column, d: Column) -> Column:
-    """A real calendar date from text parts, else NULL."""
-    return F.try_to_date(F.concat_ws("-", y, m, d), F.lit("yyyy-M-d"))
+def _fmt(s: Column, guard: str, pattern: str) -> Column:
+    """The date of ``s`` when it matches ``guard`` and parses with ``pattern``.
 
-
-def _time_ok(h: Column, mi: Column, s: Column) -> Column:
-    return (h.cast("int") < 24) & (mi.cast("int") < 60) & (s.cast("int") <= 61)
-
-
-def _fmt(s: Column, pattern: str, order: str, with_time: bool = False) -> Column:
-    """Match one format on the whole text and build the date.
-
-    ``order`` gives the positions of year, month and day among the groups.
+    The regular expression pins digit counts (Spark's parser alone would take
+    a five-digit year); the parse checks the calendar.
     """
-    def group(i: int) -> Column:
-        return F.regexp_extract(s, pattern, i)
-
-    y, mo, d = (group(order.index(k) + 1) for k in "ymd")
-    date = _ymd(y, mo, d)
-    ok = s.rlike(pattern)
-    if with_time:
-        ok = ok & _time_ok(group(4), group(5), group(6))
-    return F.when(ok, date)
+    return F.when(s.rlike(guard), F.to_date(F.try_to_timestamp(s, F.lit(pattern))))
 
 
-_D12 = r"([0-9]{1,2})"
-_Y4 = r"([0-9]{4})"
-_T = r" ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
+_D12 = "[0-9]{1,2}"
+_Y4 = "[0-9]{4}"
+_T = " [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
 
 
 def convert_date(c) -> Column:
@@ -160,13 +144,13 @@ def convert_date(c) -> Column:
     """
     s = strip_ws(col_of(c))
     return F.coalesce(
-        _fmt(s, f"^{_Y4}-{_D12}-{_D12}$", "ymd"),
-        _fmt(s, f"^{_Y4}/{_D12}/{_D12}$", "ymd"),
-        _fmt(s, f"^{_D12}/{_D12}/{_Y4}$", "dmy"),
-        _fmt(s, f"^{_D12}/{_D12}/{_Y4}$", "mdy"),
-        _fmt(s, r"^([0-9]{4})([0-9]{2})([0-9]{2})$", "ymd"),
-        _fmt(s, f"^{_Y4}-{_D12}-{_D12}{_T}$", "ymd", with_time=True),
-        _fmt(s, f"^{_Y4}/{_D12}/{_D12}{_T}$", "ymd", with_time=True),
+        _fmt(s, f"^{_Y4}-{_D12}-{_D12}$", "yyyy-M-d"),
+        _fmt(s, f"^{_Y4}/{_D12}/{_D12}$", "yyyy/M/d"),
+        _fmt(s, f"^{_D12}/{_D12}/{_Y4}$", "d/M/yyyy"),
+        _fmt(s, f"^{_D12}/{_D12}/{_Y4}$", "M/d/yyyy"),
+        _fmt(s, "^[0-9]{8}$", "yyyyMMdd"),
+        _fmt(s, f"^{_Y4}-{_D12}-{_D12}{_T}$", "yyyy-M-d H:m:s"),
+        _fmt(s, f"^{_Y4}/{_D12}/{_D12}{_T}$", "yyyy/M/d H:m:s"),
     )
 
 
@@ -178,9 +162,9 @@ def reconcile_date(c) -> Column:
     """
     s = F.regexp_replace(strip_ws(col_of(c)), "/", "-")
     return F.coalesce(
-        _fmt(s, f"^{_Y4}-{_D12}-{_D12}$", "ymd"),
-        _fmt(s, r"^([0-9]{4})([0-9]{2})([0-9]{2})$", "ymd"),
-        _fmt(s, f"^{_Y4}年{_D12}月{_D12}日$", "ymd"),
+        _fmt(s, f"^{_Y4}-{_D12}-{_D12}$", "yyyy-M-d"),
+        _fmt(s, "^[0-9]{8}$", "yyyyMMdd"),
+        _fmt(s, f"^{_Y4}年{_D12}月{_D12}日$", "yyyy年M月d日"),
     )
 
 
