@@ -54,3 +54,17 @@ def page_of(df: DataFrame, order: Sequence[Column], page: int, page_size: int, n
         return top.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + F.lit(first)).cast("long"))
     numbered = with_position(df, order, name)
     return numbered.filter((F.col(name) > first) & (F.col(name) <= first + page_size))
+
+
+def number_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Add ``name``, the 1-based place of each row inside its group.
+
+    Rows are numbered across the whole sorted table in parallel and each
+    group's first number is subtracted (one row per group), so a large group
+    is spread over many tasks instead of one window partition.
+    """
+    numbered = with_position(df, [*(F.col(g).asc() for g in groups), *order], "__tk_g")
+    first = numbered.groupBy(*groups).agg(F.min("__tk_g").alias("__tk_g0"))
+    return numbered.join(first, list(groups)).withColumn(
+        name, (F.col("__tk_g") - F.col("__tk_g0") + 1).cast("int")
+    ).drop("__tk_g", "__tk_g0")
