@@ -23,6 +23,7 @@ from ..functions.values import (
     strict_number,
     strip_ws,
 )
+from ..session import ship_package
 from .browse import ROW_ID, user_columns
 
 NUMBER_SHARE = 0.7
@@ -108,6 +109,7 @@ def approx_value_counts(df: DataFrame, column: str, top: int = 100, error: float
             yield pd.DataFrame({"value": summary.index.astype(object), "count": summary.values.astype("int64")})
 
     schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("count", T.LongType())])
+    ship_package(df.sparkSession)
     partial = values.mapInPandas(summarize, schema)
     merged = partial.groupBy("value").agg(F.sum("count").alias("count"))
     order = [F.col("count").desc(), F.col("value").asc()]
