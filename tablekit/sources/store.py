@@ -77,3 +77,13 @@ class TableStore:
         if not self.has_snapshot(name):
             raise LookupError(f"table {name} has no snapshot to restore")
         return self.write(name, self.spark.read.parquet(self.snapshot_path(name)))
+
+    def write_version(self, name: str, df: DataFrame, version: int) -> DataFrame:
+        """Write ``df`` as version ``version`` of ``name``, replacing that version.
+
+        Streaming jobs use their batch id as the version, so a replayed batch
+        rewrites its own version.
+        """
+        target = f"{self.root}/{name}/v{version}"
+        df.write.mode("overwrite").parquet(target)
+        return self.spark.read.parquet(target)
