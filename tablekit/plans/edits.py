@@ -77,3 +77,27 @@ def restore_table(spark: SparkSession, tables_dir: str, store_root: str | None =
     final, _ = edit.replay(store.read(LEDGER), edits)
     store.write(LEDGER, edit.drop_columns(final, ["remark"]))
     return store.restore(LEDGER)
+
+
+# Reference SQL (DuckDB) for the single-action edit jobs.
+
+DELETE_ROWS_SQL = """
+WITH gone AS (SELECT DISTINCT row_id FROM table_edits WHERE action = 'delete' AND row_id IS NOT NULL),
+     d AS (SELECT count(*) AS deleted FROM order_sheet WHERE row_id IN (SELECT row_id FROM gone))
+SELECT d.deleted, (SELECT count(*) FROM order_sheet) - d.deleted AS remaining FROM d
+"""
+
+UPDATE_CELLS_SQL = """
+WITH e AS (SELECT DISTINCT edit_id, edited_at, row_id, column_name, new_value FROM table_edits WHERE action = 'update'),
+     w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_id, column_name ORDER BY edited_at DESC, edit_id DESC) AS rn FROM e)
+           WHERE rn = 1 AND column_name IN ('order_no', 'line_no', 'customer', 'product', 'quantity', 'unit_price', 'amount',
+                                            'currency', 'order_date', 'status', 'region', 'sales_rep', 'remark'))
+SELECT w.row_id, w.column_name,
+       CASE w.column_name WHEN 'order_no' THEN o.order_no WHEN 'line_no' THEN o.line_no WHEN 'customer' THEN o.customer
+            WHEN 'product' THEN o.product WHEN 'quantity' THEN o.quantity WHEN 'unit_price' THEN o.unit_price
+            WHEN 'amount' THEN o.amount WHEN 'currency' THEN o.currency WHEN 'order_date' THEN o.order_date
+            WHEN 'status' THEN o.status WHEN 'region' THEN o.region WHEN 'sales_rep' THEN o.sales_rep
+            WHEN 'remark' THEN o.remark END AS old_value,
+       w.new_value, w.edit_id
+FROM w JOIN order_sheet o USING (row_id)
+"""

@@ -197,3 +197,60 @@ def drop_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rename_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger's columns after renaming customer to 客户名称."""
     return schema_edit.column_listing(schema_edit.rename_column(_ledger(spark, tables_dir), "customer", "客户名称"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for jobs whose
+# result SQL can state exactly.
+
+FILTER_CONTAINS_SQL = """
+SELECT row_id, product FROM order_sheet WHERE product ILIKE '%u盘%'
+"""
+
+FILTER_IN_SQL = """
+SELECT row_id, status FROM order_sheet WHERE status IN ('已审核', '已发货', '新增')
+"""
+
+SORT_ROWS_SQL = """
+SELECT row_number() OVER (ORDER BY amount ASC NULLS FIRST, row_id) AS position, row_id, amount
+FROM order_sheet
+"""
+
+PAGINATE_ROWS_SQL = """
+WITH t AS (SELECT count(*) AS n FROM order_sheet),
+     p AS (SELECT row_number() OVER (ORDER BY row_id) AS position, row_id, order_no FROM order_sheet)
+SELECT p.position, p.row_id, p.order_no, t.n AS total_rows, CAST(ceil(t.n / 5000.0) AS BIGINT) AS total_pages
+FROM p, t WHERE p.position BETWEEN 10001 AND 15000
+"""
+
+VALUE_COUNTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, value) AS INTEGER) AS rank, value, count
+FROM (SELECT customer AS value, count(*) AS count FROM order_sheet
+      WHERE customer IS NOT NULL AND customer <> '' GROUP BY customer
+      ORDER BY count DESC, value LIMIT 100)
+"""
+
+DEDUPLICATE_ROWS_SQL = """
+WITH kept AS (SELECT min(row_id) AS row_id FROM order_sheet GROUP BY order_no, line_no),
+     n AS (SELECT (SELECT count(*) FROM order_sheet) AS total, (SELECT count(*) FROM kept) AS remaining)
+SELECT o.row_id, o.order_no, o.line_no, o.amount, n.total - n.remaining AS removed, n.remaining
+FROM order_sheet o JOIN kept USING (row_id), n
+"""
+
+FILL_EMPTY_SQL = """
+SELECT row_id, CASE WHEN region IS NULL OR region = '' THEN '未知' ELSE region END AS region,
+       (region IS NULL OR region = '') AS filled
+FROM order_sheet
+"""
+
+CONVERT_STRING_SQL = """
+SELECT count(*) FILTER (WHERE quantity IS NOT NULL AND quantity <> '') AS converted, count(*) AS total_rows
+FROM order_sheet
+"""
+
+CROSSTAB_SQL = """
+WITH r AS (SELECT DISTINCT region FROM order_sheet WHERE region IS NOT NULL AND region <> ''),
+     s AS (SELECT DISTINCT status FROM order_sheet WHERE status IS NOT NULL AND status <> ''),
+     c AS (SELECT region, status, count(*) AS n FROM order_sheet GROUP BY 1, 2)
+SELECT r.region, s.status, COALESCE(c.n, 0) AS count
+FROM r CROSS JOIN s LEFT JOIN c ON c.region = r.region AND c.status = s.status
+"""

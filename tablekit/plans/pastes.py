@@ -110,3 +110,9 @@ def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
         epoch.alias("epoch"),
         (epoch * 1000).alias("epoch_ms"),
     )
+
+
+# Reference SQL (DuckDB) for the match count.
+COUNT_MATCHES_SQL = """
+SELECT paste_id, CAST(len(regexp_extract_all(text, '1[3-9][0-9]{9}')) AS BIGINT) AS matches FROM text_pastes
+"""

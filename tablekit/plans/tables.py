@@ -89,3 +89,18 @@ def sql_union_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sql_amount_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger lines whose amount, read as a number, exceeds 10,000, by SQL."""
     return sql.run_select(spark, AMOUNT_FILTER_SQL, _loaded(spark, tables_dir, ("order_sheet",)))
+
+
+# Reference SQL (DuckDB) for the merge.
+MERGE_COMMON_SQL = """
+WITH s AS (
+  SELECT 0 AS src, row_id AS rid, order_no, line_no, customer, amount, currency, order_date, status FROM order_sheet
+  UNION ALL
+  SELECT 1 AS src, row_id AS rid, order_no, line_no, customer, amount, currency, order_date, status FROM erp_export
+)
+SELECT row_number() OVER (ORDER BY src, rid) AS row_id,
+       COALESCE(order_no, '') AS order_no, COALESCE(line_no, '') AS line_no, COALESCE(customer, '') AS customer,
+       COALESCE(amount, '') AS amount, COALESCE(currency, '') AS currency, COALESCE(order_date, '') AS order_date,
+       COALESCE(status, '') AS status
+FROM s
+"""

@@ -71,3 +71,14 @@ def quality_check_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select(
         *SHEET, "column_name", "type", F.col("empty_count").cast("long"), F.col("duplicate_count").cast("long"), "issues", "level"
     )
+
+
+# Reference SQL (DuckDB) for the sheet inventory.
+SHEET_INVENTORY_SQL = """
+WITH r AS (SELECT DISTINCT ON (file_name, sheet_name, row_no) * FROM sheet_rows),
+     s AS (SELECT file_name, sheet_name, count(*) AS row_count, CAST(COALESCE(max(len(cells)), 0) AS INTEGER) AS column_count
+           FROM r GROUP BY 1, 2),
+     m AS (SELECT file_name, arg_min(sheet_name, (-row_count, sheet_name)) AS main FROM s GROUP BY 1)
+SELECT s.file_name, s.sheet_name, s.row_count, s.column_count, s.sheet_name = m.main AS is_main
+FROM s JOIN m USING (file_name)
+"""
