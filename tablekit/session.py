@@ -56,8 +56,18 @@ def job_dir(spark: SparkSession, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    """Read one table stored as ``<tables_dir>/<name>.parquet``.
+
+    A scan splits on Parquet row groups; a table held in very few row groups
+    would leave most cores idle, so such a scan is spread round-robin over the
+    session's default parallelism. Large tables (many files or row groups)
+    are read as they are, with no extra shuffle.
+    """
+    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 4 < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
