@@ -31,15 +31,19 @@ def like_pattern(text: str) -> str:
 
 
 def contains(column: str, text: str) -> Column:
-    """The cell matches ``LIKE '%text%'`` ignoring case; NULL never matches."""
-    return F.coalesce(F.col(f"`{column}`").ilike(like_pattern(text)), F.lit(False))
+    """The cell matches ``LIKE '%text%'`` ignoring case; NULL never matches.
+
+    The predicate is NULL for a NULL cell, which a filter drops; it is left
+    bare so that the scan can take it.
+    """
+    return F.col(f"`{column}`").ilike(like_pattern(text))
 
 
 def in_list(column: str, values: Sequence[str] | str) -> Column:
     """The cell equals one of the values exactly; ``'a|||b'`` means a list."""
     if isinstance(values, str):
         values = values.split(LIST_SEPARATOR)
-    return F.coalesce(F.col(f"`{column}`").isin(list(values)), F.lit(False))
+    return F.col(f"`{column}`").isin(list(values))
 
 
 def column_filter(column: str, value) -> Column | None:
