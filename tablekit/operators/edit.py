@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.sequence import with_position
+from ..session import cut_lineage
 from .browse import ROW_ID, user_columns
 
 ORDER = "__order"
@@ -124,7 +125,9 @@ def replay(table: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(~alive, F.lit("row_missing"))
         .when(~F.coalesce(column_ok, F.lit(False)), F.lit("unknown_column"))
     )
-    judged = located.withColumn("__reason", verdict)
+    # every targeted edit judged once; the final table and the rejected list
+    # both read this materialised verdict instead of re-deriving it
+    judged = cut_lineage(located.withColumn("__reason", verdict), "edit_verdicts")
     rejected = judged.filter(F.col("__reason").isNotNull()).select(
         "edit_id", "edited_at", "action", ROW_ID, "column_name", "new_value", F.col("__reason").alias("reason")
     )
@@ -133,7 +136,7 @@ def replay(table: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
     changes = last.groupBy(ROW_ID).agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", F.col("__w.new_value")))).alias("__set")
     )
-    removed = deaths.select(ROW_ID)
+    removed = judged.filter(F.col("__reason").isNull() & is_delete).select(ROW_ID)
     base = table.select(ROW_ID, *[_q(c) for c in cols]).unionByName(
         inserts.select(ROW_ID, *[F.get(F.col("cells"), i).alias(c) for i, c in enumerate(cols)])
     )

@@ -31,18 +31,32 @@ def exploded_lines(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     )
 
 
-def dedupe_lines(text: Column, ignore_case: bool = False) -> Column:
+def dedupe_lines(
+    text: Column,
+    ignore_case: bool = False,
+    trim: bool = True,
+    drop_empty: bool = True,
+    dedup: bool = True,
+    remove_inner_space: bool = False,
+) -> Column:
     """Struct of ``before_count``, ``after_count`` and the kept ``lines``.
 
-    Lines are trimmed, empty ones dropped, and the first copy of each line
-    kept in order (compared case-sensitively unless ``ignore_case``).
+    Steps, in order and each optional: trim lines, remove all white space
+    inside them, drop empty lines, keep the first copy of each line
+    (compared case-sensitively unless ``ignore_case``) in its own case.
     """
     raw = lines_of(text)
-    kept = F.filter(F.transform(raw, strip_ws), lambda s: s != "")
-    if ignore_case:
+    kept = raw
+    if trim:
+        kept = F.transform(kept, strip_ws)
+    if remove_inner_space:
+        kept = F.transform(kept, lambda s: F.regexp_replace(s, r"(?U)\s+", ""))
+    if drop_empty:
+        kept = F.filter(kept, lambda s: s != "")
+    if dedup and ignore_case:
         lowered = F.transform(kept, F.lower)
         kept = F.filter(kept, lambda s, i: F.array_position(lowered, F.lower(s)) == i + 1)
-    else:
+    elif dedup:
         kept = F.array_distinct(kept)
     return F.struct(F.size(raw).cast("int").alias("before_count"), F.size(kept).cast("int").alias("after_count"), kept.alias("lines"))
 

@@ -76,6 +76,11 @@ def sort_lines_pinyin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.sorted_lines(_pastes(spark, tables_dir), KEY, [F.collate("line", "zh").asc(), F.col("line_no").asc()])
 
 
+def sort_lines_stroke(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each paste's lines in Chinese stroke order (stable)."""
+    return text.sorted_lines(_pastes(spark, tables_dir), KEY, [F.collate("line", "zh_Hant").asc(), F.col("line_no").asc()])
+
+
 def extract_and_check_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identity-card numbers found in pastes with their check result."""
     found = text.entities(_pastes(spark, tables_dir), KEY, types=["idcard"]).select(KEY, "value")

@@ -25,6 +25,16 @@ def merge_common(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.merge_tables(list(tables.items()), mode="common")
 
 
+IMPORT_TIME = "2026-01-31 00:00:00"
+
+
+def merge_union(spark: SparkSession, tables_dir: str, imported_at: str = IMPORT_TIME) -> DataFrame:
+    """The ledger and the ERP export stacked on all their columns, with the
+    source name and one import time per merge."""
+    tables = _loaded(spark, tables_dir, ("order_sheet", "erp_export"))
+    return merge.merge_tables(list(tables.items()), mode="union", add_source=True, imported_at=imported_at)
+
+
 # Strict number of a text column in SQL: the stripped text when it is wholly
 # an ASCII decimal (sign, fraction, exponent), else NULL.
 def strict_number_sql(column: str) -> str:

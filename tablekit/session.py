@@ -60,14 +60,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame in the shared checkpoint folder.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise a DataFrame as a Parquet table in the shared folder.
 
-    Reliable checkpoints survive the loss of executors, unlike cached or
-    locally checkpointed data.
+    The rows are computed once and written; later steps read the written
+    table, which survives the loss of executors (unlike cached or locally
+    checkpointed data) and keeps the plans that follow short.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 _SHIPPED: set[int] = set()
