@@ -77,6 +77,16 @@ def loose_number(c) -> Column:
     return F.when(c.isNull(), F.lit(None).cast("double")).otherwise(value)
 
 
+def loose_decimal(c) -> Column:
+    """The loose number as ``decimal(38,10)``, for sums that must not depend
+    on the order of addition (NULL stays NULL; a prefix too large for the
+    decimal gives NULL)."""
+    c = col_of(c)
+    prefix = F.regexp_extract(c, _LOOSE_PREFIX_RE, 1)
+    value = F.when(prefix == "", F.lit(0).cast("decimal(38,10)")).otherwise(prefix.try_cast("decimal(38,10)"))
+    return F.when(c.isNotNull(), value)
+
+
 def is_strict_number(c) -> Column:
     """The stripped text is wholly a finite ASCII decimal number."""
     s = strip_ws(col_of(c))

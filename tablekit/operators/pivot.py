@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.sequence import with_position
-from ..functions.values import is_empty, loose_number
+from ..functions.values import is_empty, loose_decimal, loose_number
 
 AGGREGATES = ("sum", "count", "avg", "min", "max")
 # Upper bound on the distinct column-field values turned into columns.
@@ -25,14 +25,28 @@ def _value(df: DataFrame, column: str) -> Column:
     return c
 
 
-def _aggregate(func: str, value: Column) -> Column:
+def _aggregate(func: str, value: Column, exact: Column | None = None) -> Column:
+    """``func`` over ``value``; sums and averages use ``exact`` (a decimal
+    form of the value) when given, so they do not depend on the partitioning."""
     if func not in AGGREGATES:
         raise ValueError(f"aggregate must be one of {AGGREGATES}")
     if func == "count":
         return F.count(F.lit(1))
+    if func in ("sum", "avg") and exact is not None:
+        return getattr(F, func)(exact).cast("double")
     return getattr(F, func)(value)
 
 
+def _exact(df: DataFrame, column: str) -> Column | None:
+    c = F.col(f"`{column}`")
+    dtype = dict(df.dtypes)[column]
+    if dtype == "string":
+        return loose_decimal(c)
+    if dtype in ("double", "float"):
+        return c.cast("decimal(30,6)")
+    return None
+
+
 def group_summary(df: DataFrame, row_field: str, value_field: str, func: str = "sum", name: str | None = None) -> DataFrame:
     """One aggregate per non-empty key, with ``row_count`` and a ``rank``.
 
@@ -42,7 +56,7 @@ def group_summary(df: DataFrame, row_field: str, value_field: str, func: str = "
     name = name or f"{func}_{value_field}"
     keyed = df.filter(~is_empty(row_field))
     groups = keyed.groupBy(F.col(f"`{row_field}`").alias(row_field)).agg(
-        _aggregate(func, _value(df, value_field)).alias(name), F.count(F.lit(1)).alias("row_count")
+        _aggregate(func, _value(df, value_field), _exact(df, value_field)).alias(name), F.count(F.lit(1)).alias("row_count")
     )
     ranked = with_position(groups, [F.col(name).desc_nulls_last(), F.col(f"`{row_field}`").asc()], "rank")
     return ranked.withColumn("rank", F.col("rank").cast("int"))
@@ -69,10 +83,7 @@ def crosstab(df: DataFrame, row_field: str, col_field: str, value_field: str | N
     keyed = df.filter(~is_empty(row_field))
     values = pivot_values(df, col_field)
     value = _value(df, value_field) if value_field else F.lit(1)
-    if func == "sum" and value_field and dict(df.dtypes)[value_field] == "double":
-        # exact decimal sums do not depend on the partitioning
-        value = F.col(f"`{value_field}`").cast("decimal(30,6)")
-    agg = _aggregate(func, value)
+    agg = _aggregate(func, value, _exact(df, value_field) if value_field else None)
     if not values:
         return keyed.select(F.col(f"`{row_field}`").alias(row_field)).distinct().select(
             row_field, F.lit(None).cast("string").alias(col_field), F.lit(0).alias(value_name)

@@ -19,6 +19,7 @@ from ..functions.values import (
     has_date_shape,
     is_empty,
     is_strict_number,
+    loose_decimal,
     loose_number,
     strict_number,
     strip_ws,
@@ -53,10 +54,12 @@ def table_stats(df: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("row_count")]
     for i, c in enumerate(cols):
         v = F.when(~is_empty(_q(c)), loose_number(_q(c)))
+        # sums and averages in exact decimals do not depend on the partitioning
+        d = F.when(~is_empty(_q(c)), loose_decimal(_q(c)))
         aggs += [
             F.count(v).alias(f"{i}__non_empty"),
-            F.round(F.sum(v), 2).alias(f"{i}__sum"),
-            F.round(F.avg(v), 2).alias(f"{i}__avg"),
+            F.round(F.sum(d), 2).cast("double").alias(f"{i}__sum"),
+            F.round(F.avg(d), 2).cast("double").alias(f"{i}__avg"),
             F.round(F.min(v), 2).alias(f"{i}__min"),
             F.round(F.max(v), 2).alias(f"{i}__max"),
         ]

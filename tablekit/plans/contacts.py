@@ -49,3 +49,21 @@ def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The contact sheet health report in one row."""
     df = _contacts(spark, tables_dir)
     return profile.quality_summary(profile.quality_check(df), F.lit(df.count()).cast("long"))
+
+
+# Reference SQL (DuckDB) for the range check; white space is the Unicode
+# White_Space set, numbers are whole-text ASCII decimals.
+VALIDATE_RANGE_SQL = r"""
+WITH s AS (
+  SELECT row_id, credit_limit,
+         regexp_replace(COALESCE(credit_limit, ''), '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS v
+  FROM contact_sheet
+), n AS (
+  SELECT row_id, credit_limit,
+         CASE WHEN regexp_full_match(v, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(v AS DOUBLE) END AS x
+  FROM s
+)
+SELECT row_id, credit_limit,
+       CASE WHEN x IS NULL THEN 'not_a_number' WHEN x < 0 THEN 'too_low' WHEN x > 500000 THEN 'too_high' ELSE 'ok' END AS result
+FROM n
+"""

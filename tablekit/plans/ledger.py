@@ -254,3 +254,53 @@ WITH r AS (SELECT DISTINCT region FROM order_sheet WHERE region IS NOT NULL AND
 SELECT r.region, s.status, COALESCE(c.n, 0) AS count
 FROM r CROSS JOIN s LEFT JOIN c ON c.region = r.region AND c.status = s.status
 """
+
+# Unicode white space (the White_Space property) for DuckDB's regular expressions.
+_WS_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+_LEDGER_COLUMNS = ("order_no", "line_no", "customer", "product", "quantity", "unit_price", "amount", "currency",
+                   "order_date", "status", "region", "sales_rep", "remark")
+
+
+def _loose_decimal_sql(column: str) -> str:
+    prefix = (f"regexp_extract({column}, '^[ \\t\\n\\x0B\\f\\r]*([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?)', 1)")
+    return (f"CASE WHEN {column} IS NULL THEN NULL WHEN {prefix} = '' THEN CAST(0 AS DECIMAL(38,10)) "
+            f"ELSE CAST(TRY_CAST({prefix} AS DOUBLE) AS DECIMAL(38,10)) END")
+
+
+GROUP_SUMMARY_SQL = f"""
+WITH g AS (
+  SELECT customer, CAST(SUM({_loose_decimal_sql('amount')}) AS DOUBLE) AS sum_amount, count(*) AS row_count
+  FROM order_sheet WHERE customer IS NOT NULL AND customer <> '' GROUP BY customer
+)
+SELECT customer, sum_amount, row_count,
+       CAST(row_number() OVER (ORDER BY sum_amount DESC NULLS LAST, customer) AS INTEGER) AS rank
+FROM g
+"""
+
+TABLE_STATS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, (SELECT count(*) FROM order_sheet) AS row_count, 13 AS column_count,
+       count(*) AS non_empty,
+       CAST(round(SUM(d), 2) AS DOUBLE) AS sum, CAST(round(AVG(d), 2) AS DOUBLE) AS avg,
+       round(MIN(CAST(d AS DOUBLE)), 2) AS min, round(MAX(CAST(d AS DOUBLE)), 2) AS max
+FROM (SELECT {_loose_decimal_sql(c)} AS d FROM order_sheet WHERE {c} IS NOT NULL AND {c} <> '')"""
+    for c in _LEDGER_COLUMNS
+)
+
+_SEARCH = " OR ".join(f"{c} ILIKE '%含税%'" for c in _LEDGER_COLUMNS)
+
+BROWSE_TABLE_SQL = f"""
+WITH m AS (SELECT * FROM order_sheet
+           WHERE customer ILIKE '%科技%' AND status IN ('已审核', '已发货') AND ({_SEARCH})),
+     t AS (SELECT count(*) AS n FROM m),
+     p AS (SELECT row_number() OVER (ORDER BY amount DESC NULLS LAST, row_id) AS position, * FROM m)
+SELECT position, row_id, order_no, customer, amount, status, remark,
+       n AS total_matches, CAST(ceil(n / 100.0) AS BIGINT) AS total_pages
+FROM p, t WHERE position BETWEEN 101 AND 200
+"""
+
+SEARCH_ALL_COLUMNS_SQL = f"""
+SELECT row_id,
+       list_filter([{", ".join(f"CASE WHEN {c} ILIKE '%含税%' THEN '{c}' END" for c in _LEDGER_COLUMNS)}],
+                   lambda x: x IS NOT NULL) AS matched_columns
+FROM order_sheet WHERE {_SEARCH}
+"""

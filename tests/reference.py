@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-from tablekit.plans import edits, ledger, orders_diff, orders_pivot, pastes, tables, workbooks
+from tablekit.plans import contacts, edits, ledger, orders_diff, orders_pivot, pastes, tables, workbooks
 
 TABLES = ("order_sheet", "erp_export", "contact_sheet", "sheet_rows", "upload_files", "text_pastes",
           "table_edits", "fx_rates", "orders")
@@ -13,6 +13,11 @@ TABLES = ("order_sheet", "erp_export", "contact_sheet", "sheet_rows", "upload_fi
 PAIRS = {
     "priority_status_pivot": (orders_pivot.priority_status_pivot, orders_pivot.PRIORITY_STATUS_PIVOT_SQL),
     "filter_contains": (ledger.filter_contains, ledger.FILTER_CONTAINS_SQL),
+    "group_summary": (ledger.group_summary, ledger.GROUP_SUMMARY_SQL),
+    "table_stats": (ledger.table_stats, ledger.TABLE_STATS_SQL),
+    "browse_table": (ledger.browse_table, ledger.BROWSE_TABLE_SQL),
+    "search_all_columns": (ledger.search_all_columns, ledger.SEARCH_ALL_COLUMNS_SQL),
+    "validate_range": (contacts.validate_range, contacts.VALIDATE_RANGE_SQL),
     "filter_in": (ledger.filter_in, ledger.FILTER_IN_SQL),
     "sort_rows": (ledger.sort_rows, ledger.SORT_ROWS_SQL),
     "paginate_rows": (ledger.paginate_rows, ledger.PAGINATE_ROWS_SQL),
