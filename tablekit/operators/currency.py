@@ -38,6 +38,7 @@ def to_currency(df: DataFrame, rates: DataFrame, amount: Column, code: Column, t
     Adds ``converted`` (rounded to 2 places) and ``cross_rate`` (rate of the
     source over the target, 4 places); both NULL when the code is unknown.
     """
-    cross = F.col("__rate") / F.lit(target_rate(rates, target))
+    target_value = F.lit(target_rate(rates, target))
     joined = with_rate(df, rates, code, "__rate")
-    return joined.withColumn("converted", F.round(amount * cross, 2)).withColumn("cross_rate", F.round(cross, 4)).drop("__rate")
+    return (joined.withColumn("converted", F.round(amount * F.col("__rate") / target_value, 2))
+            .withColumn("cross_rate", F.round(F.col("__rate") / target_value, 4)).drop("__rate"))

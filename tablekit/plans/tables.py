@@ -35,17 +35,21 @@ def merge_union(spark: SparkSession, tables_dir: str, imported_at: str = IMPORT_
     return merge.merge_tables(list(tables.items()), mode="union", add_source=True, imported_at=imported_at)
 
 
-# Strict number of a text column in SQL: the stripped text when it is wholly
-# an ASCII decimal (sign, fraction, exponent), else NULL.
-def strict_number_sql(column: str) -> str:
-    stripped = f"regexp_replace({column}, '(?U)^\\\\s+|\\\\s+\\\\z', '')"
-    pattern = "^[+-]?([0-9]+(\\\\.[0-9]*)?|\\\\.[0-9]+)([eE][+-]?[0-9]+)?$"
-    return f"CASE WHEN {stripped} RLIKE '{pattern}' THEN try_cast({stripped} AS DOUBLE) END"
+_STRIPPED = "regexp_replace({c}, '(?U)^\\\\s+|\\\\s+\\\\z', '')"
+_STRICT_PATTERN = "^[+-]?([0-9]+(\\\\.[0-9]*)?|\\\\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def strict_number_sql(column: str, sql_type: str = "DOUBLE") -> str:
+    """Spark SQL for the strict number of a text column: the stripped text
+    when it is wholly an ASCII decimal (sign, fraction, exponent), else NULL."""
+    stripped = _STRIPPED.format(c=column)
+    return f"CASE WHEN {stripped} RLIKE '{_STRICT_PATTERN}' THEN try_cast({stripped} AS {sql_type}) END"
+
+
+# Totals are summed as exact decimals, so they do not depend on the partitioning.
 TOP10_CUSTOMERS_SQL = f"""
 WITH totals AS (
-  SELECT customer, SUM({strict_number_sql('amount')}) AS total
+  SELECT customer, CAST(SUM({strict_number_sql('amount', 'DECIMAL(38,10)')}) AS DOUBLE) AS total
   FROM order_sheet
   GROUP BY customer
 )
@@ -114,3 +118,22 @@ SELECT row_number() OVER (ORDER BY src, rid) AS row_id,
        COALESCE(status, '') AS status
 FROM s
 """
+
+# Reference SQL (DuckDB) for the two numeric-text queries: white space is the
+# Unicode White_Space set, numbers are whole-text ASCII decimals.
+_DUCK_STRIPPED = r"regexp_replace(amount, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g')"
+_DUCK_STRICT = (f"CASE WHEN regexp_full_match({_DUCK_STRIPPED}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+                f"THEN TRY_CAST({_DUCK_STRIPPED} AS DOUBLE) END")
+
+TOP10_CUSTOMERS_REFERENCE_SQL = f"""
+WITH totals AS (
+  SELECT customer, CAST(SUM(CAST({_DUCK_STRICT} AS DECIMAL(38,10))) AS DOUBLE) AS total
+  FROM order_sheet GROUP BY customer
+)
+SELECT CAST(row_number() OVER (ORDER BY total DESC NULLS LAST, customer ASC NULLS FIRST) AS INTEGER) AS rank, customer, total
+FROM totals ORDER BY total DESC NULLS LAST, customer ASC NULLS FIRST LIMIT 10
+"""
+
+AMOUNT_FILTER_REFERENCE_SQL = f"""
+SELECT row_id, amount, value FROM (SELECT row_id, amount, {_DUCK_STRICT} AS value FROM order_sheet) WHERE value > 10000
+"""

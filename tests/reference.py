@@ -33,6 +33,8 @@ PAIRS = {
     "update_cells": (edits.update_cells, edits.UPDATE_CELLS_SQL),
     "merge_common": (tables.merge_common, tables.MERGE_COMMON_SQL),
     "sql_union_ledgers": (tables.sql_union_ledgers, tables.UNION_LEDGERS_SQL),
+    "sql_top10_customers": (tables.sql_top10_customers, tables.TOP10_CUSTOMERS_REFERENCE_SQL),
+    "sql_amount_filter": (tables.sql_amount_filter, tables.AMOUNT_FILTER_REFERENCE_SQL),
     "count_matches": (pastes.count_matches, pastes.COUNT_MATCHES_SQL),
     "sheet_inventory": (workbooks.sheet_inventory, workbooks.SHEET_INVENTORY_SQL),
 }
