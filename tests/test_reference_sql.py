@@ -7,10 +7,11 @@ import pytest
 from .reference import PAIRS, duckdb_rows, normalise
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_reference_sql(spark, data_dir, name):
+def test_job_matches_reference_sql(spark, data_dir, name, folder):
     job, sql = PAIRS[name]
-    tables_dir = os.path.join(data_dir, "sf0.01")
+    tables_dir = os.path.join(data_dir, folder)
     got = normalise([tuple(r) for r in job(spark, tables_dir).collect()])
     want = normalise(duckdb_rows(tables_dir, sql))
     assert len(got) == len(want)
