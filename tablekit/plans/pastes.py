@@ -121,3 +121,17 @@ def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 COUNT_MATCHES_SQL = """
 SELECT paste_id, CAST(len(regexp_extract_all(text, '1[3-9][0-9]{9}')) AS BIGINT) AS matches FROM text_pastes
 """
+
+# Reference SQL (DuckDB) for the per-paste counts; white space is the Unicode
+# White_Space set.
+TEXT_STATS_SQL = r"""
+SELECT paste_id,
+       CAST(length(text) AS BIGINT) AS characters,
+       CAST(length(regexp_replace(text, '[\t\n\x0B\f\r\x{85}\p{Z}]', '', 'g')) AS BIGINT) AS non_space,
+       CAST(length(regexp_replace(text, '[^\x{4E00}-\x{9FA5}]', '', 'g')) AS BIGINT) AS chinese,
+       CAST(len(regexp_extract_all(text, '[a-zA-Z]+')) AS BIGINT) AS english_words,
+       CAST(CASE WHEN text = '' THEN 0 ELSE len(string_split_regex(text, '\r?\n')) END AS BIGINT) AS lines,
+       CAST(CASE WHEN text = '' THEN 0 ELSE len(list_filter(string_split_regex(text, '\n[\t\n\x0B\f\r\x{85}\p{Z}]*\n'),
+            lambda p: regexp_matches(p, '[^\t\n\x0B\f\r\x{85}\p{Z}]'))) END AS BIGINT) AS paragraphs
+FROM text_pastes
+"""

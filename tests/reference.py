@@ -27,6 +27,10 @@ PAIRS = {
     "convert_string": (ledger.convert_string, ledger.CONVERT_STRING_SQL),
     "crosstab": (ledger.crosstab, ledger.CROSSTAB_SQL),
     "compare_rows": (orders_diff.compare_rows, orders_diff.COMPARE_ROWS_SQL),
+    "compare_files": (orders_diff.compare_files, orders_diff.COMPARE_FILES_SQL),
+    "reconcile_tables": (orders_diff.reconcile_tables, orders_diff.RECONCILE_TABLES_SQL),
+    "reconcile_summary": (orders_diff.reconcile_summary, orders_diff.RECONCILE_SUMMARY_SQL),
+    "text_stats": (pastes.text_stats, pastes.TEXT_STATS_SQL),
     "compare_cells": (orders_diff.compare_cells, orders_diff.COMPARE_CELLS_SQL),
     "duplicate_keys": (orders_diff.duplicate_keys, orders_diff.DUPLICATE_KEYS_SQL),
     "delete_rows": (edits.delete_rows, edits.DELETE_ROWS_SQL),
