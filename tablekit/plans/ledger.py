@@ -304,3 +304,55 @@ SELECT row_id,
                    lambda x: x IS NOT NULL) AS matched_columns
 FROM order_sheet WHERE {_SEARCH}
 """
+
+
+def _strip_duck(column: str) -> str:
+    return f"regexp_replace({column}, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')"
+
+
+_NUMBER_FULL = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+_DATE_SHAPE = "^[0-9]{4}[-/年][0-9]{1,2}[-/月][0-9]{1,2}日?$|^[0-9]{1,2}[-/][0-9]{1,2}[-/][0-9]{4}$|^[0-9]{8}$"
+
+INFER_COLUMN_TYPES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name,
+       CASE WHEN count(*) = 0 THEN 'text'
+            WHEN count(*) FILTER (WHERE regexp_full_match(v, '{_NUMBER_FULL}')) >= 0.7 * count(*) THEN 'number'
+            WHEN count(*) FILTER (WHERE regexp_matches(v, '{_DATE_SHAPE}')) >= 0.7 * count(*) THEN 'date'
+            ELSE 'text' END AS type,
+       COALESCE(count(*) FILTER (WHERE regexp_full_match(v, '{_NUMBER_FULL}')) / NULLIF(count(*), 0), 0.0) AS number_ratio,
+       COALESCE(count(*) FILTER (WHERE regexp_matches(v, '{_DATE_SHAPE}')) / NULLIF(count(*), 0), 0.0) AS date_ratio,
+       count(*) AS non_blank
+FROM (SELECT {_strip_duck(c)} AS v FROM order_sheet) WHERE v IS NOT NULL AND v <> ''"""
+    for c in _LEDGER_COLUMNS
+)
+
+
+def _duck_date(s: str, pattern: str, order: str, with_time: bool = False) -> str:
+    parts = {k: f"regexp_extract({s}, '{pattern}', {order.index(k) + 1})" for k in "ymd"}
+    date = (f"TRY_CAST({parts['y']} || '-' || lpad({parts['m']}, 2, '0') || '-' || lpad({parts['d']}, 2, '0') AS DATE)")
+    cond = f"regexp_full_match({s}, '{pattern}')"
+    if with_time:
+        h, mi, se = (f"CAST(regexp_extract({s}, '{pattern}', {i}) AS INTEGER)" for i in (4, 5, 6))
+        cond += f" AND {h} < 24 AND {mi} < 60 AND {se} < 60"
+    return f"CASE WHEN {cond} THEN {date} END"
+
+
+_S = _strip_duck("order_date")
+_D = "([0-9]{1,2})"
+_T = " ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
+_CONVERT_DATE_DUCK = "COALESCE(" + ", ".join([
+    _duck_date(_S, f"([0-9]{{4}})-{_D}-{_D}", "ymd"),
+    _duck_date(_S, f"([0-9]{{4}})/{_D}/{_D}", "ymd"),
+    _duck_date(_S, f"{_D}/{_D}/([0-9]{{4}})", "dmy"),
+    _duck_date(_S, f"{_D}/{_D}/([0-9]{{4}})", "mdy"),
+    _duck_date(_S, "([0-9]{4})([0-9]{2})([0-9]{2})", "ymd"),
+    _duck_date(_S, f"([0-9]{{4}})-{_D}-{_D}{_T}", "ymd", True),
+    _duck_date(_S, f"([0-9]{{4}})/{_D}/{_D}{_T}", "ymd", True),
+]) + ")"
+
+CONVERT_DATE_SQL = f"""
+SELECT row_id,
+       CASE WHEN d IS NOT NULL THEN strftime(d, '%Y-%m-%d') ELSE order_date END AS order_date,
+       CASE WHEN order_date IS NULL OR order_date = '' THEN 'empty' WHEN d IS NOT NULL THEN 'converted' ELSE 'failed' END AS status
+FROM (SELECT row_id, order_date, {_CONVERT_DATE_DUCK} AS d FROM order_sheet)
+"""

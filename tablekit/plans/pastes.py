@@ -135,3 +135,16 @@ SELECT paste_id,
             lambda p: regexp_matches(p, '[^\t\n\x0B\f\r\x{85}\p{Z}]'))) END AS BIGINT) AS paragraphs
 FROM text_pastes
 """
+
+DEDUPE_LINES_GLOBAL_SQL = r"""
+WITH lines AS (
+  SELECT paste_id, CAST(n AS INTEGER) AS line_no,
+         regexp_replace(line, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS line
+  FROM (SELECT paste_id, unnest(string_split_regex(text, '\r?\n')) AS line,
+               generate_subscripts(string_split_regex(text, '\r?\n'), 1) AS n FROM text_pastes)
+)
+SELECT lower(line) AS line_key, arg_min(line, (paste_id, line_no)) AS line,
+       arg_min(paste_id, (paste_id, line_no)) AS first_paste_id, arg_min(line_no, (paste_id, line_no)) AS first_line_no,
+       count(*) AS occurrences
+FROM lines WHERE line <> '' GROUP BY lower(line)
+"""

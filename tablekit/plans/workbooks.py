@@ -82,3 +82,27 @@ WITH r AS (SELECT DISTINCT ON (file_name, sheet_name, row_no) * FROM sheet_rows)
 SELECT s.file_name, s.sheet_name, s.row_count, s.column_count, s.sheet_name = m.main AS is_main
 FROM s JOIN m USING (file_name)
 """
+
+# Blank cells for DuckDB: NULL or only Unicode white space.
+_NON_BLANK = r"lambda c: c IS NOT NULL AND regexp_replace(c, '[\t\n\x0B\f\r\x{85}\p{Z}]', '', 'g') <> ''"
+
+DROP_BLANK_ROWS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (file_name, sheet_name, row_no) * FROM sheet_rows),
+     f AS (SELECT *, len(list_filter(cells, {_NON_BLANK})) > 0 AS keep FROM r)
+SELECT file_name, sheet_name, row_no, cells,
+       count(*) FILTER (WHERE NOT keep) OVER (PARTITION BY file_name, sheet_name) AS removed
+FROM f QUALIFY keep
+"""
+
+DETECT_HEADER_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (file_name, sheet_name, row_no) * FROM sheet_rows),
+     s AS (SELECT *, CASE WHEN row_no BETWEEN 1 AND 10 THEN len(list_filter(cells, {_NON_BLANK})) ELSE -1 END AS score FROM r),
+     best AS (SELECT file_name, sheet_name, arg_max(row_no, (score, -row_no)) AS best_row, max(score) AS best_score,
+                     min(row_no) AS first_row FROM s GROUP BY 1, 2),
+     h AS (SELECT file_name, sheet_name,
+                  CAST(CASE WHEN best_score >= 2 THEN best_row ELSE first_row END AS INTEGER) AS header_row_no FROM best)
+SELECT h.file_name, h.sheet_name, h.header_row_no, r.cells AS header_cells,
+       (SELECT count(*) FROM r r2 WHERE r2.file_name = h.file_name AND r2.sheet_name = h.sheet_name
+                                   AND r2.row_no < h.header_row_no) AS dropped_rows
+FROM h JOIN r ON r.file_name = h.file_name AND r.sheet_name = h.sheet_name AND r.row_no = h.header_row_no
+"""

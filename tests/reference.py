@@ -31,6 +31,11 @@ PAIRS = {
     "reconcile_tables": (orders_diff.reconcile_tables, orders_diff.RECONCILE_TABLES_SQL),
     "reconcile_summary": (orders_diff.reconcile_summary, orders_diff.RECONCILE_SUMMARY_SQL),
     "text_stats": (pastes.text_stats, pastes.TEXT_STATS_SQL),
+    "dedupe_lines_global": (pastes.dedupe_lines_global, pastes.DEDUPE_LINES_GLOBAL_SQL),
+    "infer_column_types": (ledger.infer_column_types, ledger.INFER_COLUMN_TYPES_SQL),
+    "convert_date": (ledger.convert_date, ledger.CONVERT_DATE_SQL),
+    "drop_blank_rows": (workbooks.drop_blank_rows, workbooks.DROP_BLANK_ROWS_SQL),
+    "detect_header": (workbooks.detect_header, workbooks.DETECT_HEADER_SQL),
     "compare_cells": (orders_diff.compare_cells, orders_diff.COMPARE_CELLS_SQL),
     "duplicate_keys": (orders_diff.duplicate_keys, orders_diff.DUPLICATE_KEYS_SQL),
     "delete_rows": (edits.delete_rows, edits.DELETE_ROWS_SQL),
