@@ -50,13 +50,12 @@ def describe_tables(tables: Mapping[str, DataFrame], sample_rows: int = 5) -> Da
         cols = user_columns(df)
         cells = F.array(*[F.col(f"`{c}`").cast("string") for c in cols])
         first = df.select(ROW_ID, cells.alias("cells")).orderBy(ROW_ID).limit(sample_rows)
-        sample = first.agg(F.sort_array(F.collect_list(F.struct(ROW_ID, "cells"))).alias("s")).select(
-            F.transform("s", lambda x: x["cells"]).alias("sample")
-        )
-        # both sides hold exactly one row
-        count = df.agg(F.count(F.lit(1)).alias("row_count"), F.lit(1).alias("__k"))
-        parts.append(count.join(sample.withColumn("__k", F.lit(1)), "__k").select(
-            F.lit(name).alias("table_name"), F.array(*[F.lit(c) for c in cols]).alias("columns"), "row_count", "sample"
+        rows = df.count()
+        parts.append(first.agg(F.sort_array(F.collect_list(F.struct(ROW_ID, "cells"))).alias("s")).select(
+            F.lit(name).alias("table_name"),
+            F.array(*[F.lit(c) for c in cols]).alias("columns"),
+            F.lit(rows).cast("long").alias("row_count"),
+            F.transform("s", lambda x: x["cells"]).alias("sample"),
         ))
     out = parts[0]
     for p in parts[1:]:
