@@ -77,6 +77,11 @@ def loose_number(c) -> Column:
     return F.when(c.isNull(), F.lit(None).cast("double")).otherwise(value)
 
 
+def loose_prefix(c) -> Column:
+    """The numeric prefix text of the loose reading ('' when there is none)."""
+    return F.regexp_extract(col_of(c), _LOOSE_PREFIX_RE, 1)
+
+
 def loose_decimal(c) -> Column:
     """The loose number as ``decimal(38,10)``, for sums that must not depend
     on the order of addition (NULL stays NULL; a prefix too large for the

@@ -255,3 +255,26 @@ def typed_ledger(df: DataFrame) -> DataFrame:
         parse_convert_date("order_date").alias("order_day"),
         F.when(currency != "", currency).alias("currency_code"),
     )
+
+
+def deduplicate_change(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Change table of :func:`deduplicate`: rows it would remove are ``removed``."""
+    kept = deduplicate(df, keys).select(F.col(ROW_ID).alias("__kept"))
+    flagged = df.select(ROW_ID).join(kept, F.col(ROW_ID) == F.col("__kept"), "left")
+    return flagged.select(
+        ROW_ID,
+        F.lit(None).cast("string").alias("before"),
+        F.lit(None).cast("string").alias("after"),
+        F.when(F.col("__kept").isNull(), F.lit("removed")).alias("status"),
+    )
+
+
+def with_row_id(df: DataFrame, order: Sequence[Column], name: str = ROW_ID) -> DataFrame:
+    """Number rows 1..n in ``order`` (which must end in a unique key), in parallel.
+
+    For Parquet files the load order is the file path and
+    ``_metadata.row_index``; rows that already carry a unique key keep it.
+    """
+    from ..functions.sequence import with_position
+
+    return with_position(df, list(order), name)

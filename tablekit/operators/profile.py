@@ -19,8 +19,7 @@ from ..functions.values import (
     has_date_shape,
     is_empty,
     is_strict_number,
-    loose_decimal,
-    loose_number,
+    loose_prefix,
     strict_number,
     strip_ws,
 )
@@ -48,22 +47,25 @@ def table_stats(df: DataFrame) -> DataFrame:
     """Count, sum, avg, min and max of the loose numbers of every column.
 
     Cells that are NULL or ``''`` are skipped. Figures are rounded to 2 places
-    and NULL when a column has no read cells.
+    and NULL when a column has no read cells. Sums and averages are exact
+    decimals, so they do not depend on the partitioning. The numeric prefix
+    of each cell is extracted once, in a projection before the aggregation.
     """
     cols = user_columns(df)
+    prefixes = df.select(*[F.when(~is_empty(_q(c)), loose_prefix(_q(c))).alias(f"p{i}") for i, c in enumerate(cols)])
     aggs = [F.count(F.lit(1)).alias("row_count")]
-    for i, c in enumerate(cols):
-        v = F.when(~is_empty(_q(c)), loose_number(_q(c)))
-        # sums and averages in exact decimals do not depend on the partitioning
-        d = F.when(~is_empty(_q(c)), loose_decimal(_q(c)))
+    for i in range(len(cols)):
+        p = F.col(f"p{i}")
+        v = F.when(p.isNotNull(), F.coalesce(p.try_cast("double"), F.lit(0.0)))
+        d = F.when(p.isNotNull(), F.when(p == "", F.lit(0).cast("decimal(38,10)")).otherwise(p.try_cast("decimal(38,10)")))
         aggs += [
-            F.count(v).alias(f"{i}__non_empty"),
+            F.count(p).alias(f"{i}__non_empty"),
             F.round(F.sum(d), 2).cast("double").alias(f"{i}__sum"),
             F.round(F.avg(d), 2).cast("double").alias(f"{i}__avg"),
             F.round(F.min(v), 2).alias(f"{i}__min"),
             F.round(F.max(v), 2).alias(f"{i}__max"),
         ]
-    summary = df.agg(*aggs)
+    summary = prefixes.agg(*aggs)
     out = _rows_per_column(summary, cols, ["non_empty", "sum", "avg", "min", "max"])
     return out.select(
         "column_name", "row_count", F.lit(len(cols)).alias("column_count"), "non_empty", "sum", "avg", "min", "max"
@@ -126,12 +128,12 @@ def approx_column_profile(df: DataFrame, relative_error: float = 0.02) -> DataFr
     standard error; 0.02 keeps 95 % of estimates within 4 %).
     """
     cols = user_columns(df)
+    stripped = df.select(*[strip_ws(_q(c)).alias(f"s{i}") for i, c in enumerate(cols)])
     aggs = []
-    for i, c in enumerate(cols):
-        s = strip_ws(_q(c))
-        v = F.when(s != "", s)
+    for i in range(len(cols)):
+        v = F.when(F.col(f"s{i}") != "", F.col(f"s{i}"))
         aggs += [F.count(v).alias(f"{i}__non_blank"), F.approx_count_distinct(v, relative_error).alias(f"{i}__distinct_estimate")]
-    out = _rows_per_column(df.agg(*aggs), cols, ["non_blank", "distinct_estimate"])
+    out = _rows_per_column(stripped.agg(*aggs), cols, ["non_blank", "distinct_estimate"])
     return out.select(
         "column_name",
         F.col("non_blank").cast("long").alias("non_blank"),
@@ -156,16 +158,17 @@ def infer_column_types(df: DataFrame) -> DataFrame:
     numbers, else date if at least 70 % have a date shape, else text.
     """
     cols = user_columns(df)
+    stripped = df.select(*[strip_ws(_q(c)).alias(f"s{i}") for i, c in enumerate(cols)])
     aggs = []
-    for i, c in enumerate(cols):
-        s = strip_ws(_q(c))
+    for i in range(len(cols)):
+        s = F.col(f"s{i}")
         present = F.coalesce(s != "", F.lit(False))
         aggs += [
             F.count_if(present).alias(f"{i}__non_blank"),
             F.count_if(present & is_strict_number(s)).alias(f"{i}__numbers"),
             F.count_if(present & has_date_shape(s)).alias(f"{i}__dates"),
         ]
-    out = _rows_per_column(df.agg(*aggs), cols, ["non_blank", "numbers", "dates"])
+    out = _rows_per_column(stripped.agg(*aggs), cols, ["non_blank", "numbers", "dates"])
     number_ratio = F.coalesce(F.try_divide(F.col("numbers"), F.col("non_blank")), F.lit(0.0)).cast("double")
     date_ratio = F.coalesce(F.try_divide(F.col("dates"), F.col("non_blank")), F.lit(0.0)).cast("double")
     return out.select(

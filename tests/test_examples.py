@@ -183,3 +183,24 @@ def test_read_only_sql(spark, people):
     for bad in ["DROP TABLE p", "INSERT INTO p VALUES (1, 'a', 'b', 'c')", "SELECT 1; SELECT 2", "CREATE TABLE z AS SELECT 1"]:
         with pytest.raises(sql.NotAQuery):
             sql.run_select(spark, bad, {"p": people})
+
+
+def test_dedup_preview_and_row_ids(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None), (5, None)], "row_id bigint, k string")
+    change = clean.deduplicate_change(df, ["k"])
+    p = clean.preview(change).collect()
+    assert [r.row_id for r in p] == [2, 5] and p[0].affected_count == 2 and p[0].total_rows == 5
+    fresh = clean.with_row_id(df.drop("row_id").withColumn("pos", F.monotonically_increasing_id()), [F.col("pos")], "rid")
+    assert sorted(r.rid for r in fresh.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_read_csv_files(spark, tmp_out):
+    import os
+
+    for name, body in [("b.csv", "x,y\n1,2\n"), ("a.csv", "y,z\n3,4\n5,6\n")]:
+        with open(os.path.join(tmp_out, name), "w", encoding="utf-8") as f:
+            f.write(body)
+    from tablekit.sources.csv_uploads import read_csv_files
+
+    rows = {(r.path.rsplit("/", 1)[-1], r.row_id, r.column_name): r.value for r in read_csv_files(spark, tmp_out).collect()}
+    assert rows[("a.csv", 2, "z")] == "6" and rows[("b.csv", 1, "x")] == "1"
