@@ -120,7 +120,7 @@ def id_phone_audit(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.select(
         ROW_ID,
         "column_name",
-        F.when(n == 18, F.lit("id_card")).when(n == 11, F.lit("phone")).otherwise(F.lit("unknown")).alias("kind"),
+        F.when(n == 18, F.lit("idcard")).when(n == 11, F.lit("phone")).otherwise(F.lit("unknown")).alias("kind"),
         F.when(n == 18, idc["valid"]).when(n == 11, ph["valid"]).otherwise(F.lit(False)).alias("valid"),
         F.when(n == 18, idc["reason"]).when(n == 11, ph["reason"]).otherwise(F.lit("unrecognised")).alias("reason"),
         F.when(n == 18, idc["birth_date"]).alias("birth_date"),

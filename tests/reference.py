@@ -18,6 +18,7 @@ PAIRS = {
     "browse_table": (ledger.browse_table, ledger.BROWSE_TABLE_SQL),
     "search_all_columns": (ledger.search_all_columns, ledger.SEARCH_ALL_COLUMNS_SQL),
     "validate_range": (contacts.validate_range, contacts.VALIDATE_RANGE_SQL),
+    "check_id_phone": (contacts.check_id_phone, contacts.CHECK_ID_PHONE_SQL),
     "filter_in": (ledger.filter_in, ledger.FILTER_IN_SQL),
     "sort_rows": (ledger.sort_rows, ledger.SORT_ROWS_SQL),
     "paginate_rows": (ledger.paginate_rows, ledger.PAGINATE_ROWS_SQL),

@@ -16,3 +16,13 @@ def test_job_matches_reference_sql(spark, data_dir, name, folder):
     want = normalise(duckdb_rows(tables_dir, sql))
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_violations_match_reference_sql(spark, data_dir, folder):
+    from tablekit.plans import contacts
+
+    tables_dir = os.path.join(data_dir, folder)
+    got = normalise([tuple(r)[:6] for r in contacts.validate_table(spark, tables_dir).collect()])
+    want = normalise(duckdb_rows(tables_dir, contacts.VALIDATE_TABLE_SQL))
+    assert got == want
