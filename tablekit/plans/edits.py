@@ -28,9 +28,9 @@ def apply_table_edits(spark: SparkSession, tables_dir: str, store_root: str | No
     """
     ledger, edits = _inputs(spark, tables_dir)
     store = TableStore(spark, store_root or job_dir(spark, "table_store"))
-    store.write(LEDGER, ledger)
-    store.snapshot(LEDGER)
-    final, rejected = edit.replay(store.read(LEDGER), edits)
+    # the snapshot is the untouched ledger; the edited table becomes version 1
+    base = store.snapshot_of(LEDGER, ledger)
+    final, rejected = edit.replay(base, edits)
     out = store.write(LEDGER, final)
     rejected.write.mode("overwrite").parquet(f"{store.root}/_rejected_edits_{LEDGER}")
     return out
@@ -72,9 +72,8 @@ def restore_table(spark: SparkSession, tables_dir: str, store_root: str | None =
     """Snapshot, edit (log replay and dropping remark), then undo to the snapshot."""
     ledger, edits = _inputs(spark, tables_dir)
     store = TableStore(spark, store_root or job_dir(spark, "table_store"))
-    store.write(LEDGER, ledger)
-    store.snapshot(LEDGER)
-    final, _ = edit.replay(store.read(LEDGER), edits)
+    base = store.snapshot_of(LEDGER, ledger)
+    final, _ = edit.replay(base, edits)
     store.write(LEDGER, edit.drop_columns(final, ["remark"]))
     return store.restore(LEDGER)
 

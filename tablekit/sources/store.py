@@ -69,6 +69,12 @@ class TableStore:
         self.read(name).write.mode("overwrite").parquet(self.snapshot_path(name))
         return self.spark.read.parquet(self.snapshot_path(name))
 
+    def snapshot_of(self, name: str, df: DataFrame) -> DataFrame:
+        """Save ``df`` as the snapshot of ``name`` (a table that lives elsewhere
+        until its first edited version is written here)."""
+        df.write.mode("overwrite").parquet(self.snapshot_path(name))
+        return self.spark.read.parquet(self.snapshot_path(name))
+
     def has_snapshot(self, name: str) -> bool:
         return self._exists(self.snapshot_path(name) + "/_SUCCESS")
 

@@ -77,16 +77,18 @@ def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
 
 
-def write_grouped_workbooks(df: DataFrame, group: str, columns: Sequence[str], out_dir: str) -> DataFrame:
+def write_grouped_workbooks(df: DataFrame, group: str, columns: Sequence[str], out_dir: str,
+                            max_sheet_rows: int = MAX_SHEET_ROWS) -> DataFrame:
     """Write one workbook per value of ``group`` and return the manifest.
 
     NULL and ``''`` are separate groups, both titled 空. Sheet titles are the
     group text cut to 31 characters (characters a title may not hold become
-    ``_``). The manifest has one row per (group, sheet_no) with the title,
+    ``_``); a group larger than a sheet (``max_sheet_rows`` rows with the
+    header) continues in further sheets titled ``<title>_2``, ... The manifest has one row per (group, sheet_no) with the title,
     the number of data rows and the workbook path.
     """
     out_dir = _local(out_dir)
-    per_sheet = MAX_SHEET_ROWS - 1
+    per_sheet = max_sheet_rows - 1
     keyed = df.select(
         F.col(f"`{group}`").alias("__group"),
         F.when(F.col(f"`{group}`").isNull(), F.lit("n")).otherwise(F.concat(F.lit("v"), F.col(f"`{group}`"))).alias("__key"),

@@ -128,3 +128,21 @@ def test_workbook_round_trip(spark):
     assert by_sheet["东北"][2] == ["东北", "v1", "x"]
     assert by_sheet["华北"][3] == ["华北", "v4", "x"]
     assert by_sheet["东北"][4] == ["东北", "v5"]
+
+
+def test_large_group_continues_in_further_sheets(spark):
+    from tablekit.sources.xlsx_reader import read_workbooks
+
+    out = tempfile.mkdtemp()
+    # one group holds most rows, as a hot region would
+    rows = [(i, "华东" if i <= 23 else "西北", f"v{i}") for i in range(1, 26)]
+    df = spark.createDataFrame(rows, "row_id bigint, region string, a string").repartition(3)
+    manifest = sorted((r.region, r.sheet_no, r.sheet_title, r.data_rows) for r in
+                      write_grouped_workbooks(df, "region", ["region", "a"], out, max_sheet_rows=6).collect())
+    assert manifest == [("华东", 1, "华东", 5), ("华东", 2, "华东_2", 5), ("华东", 3, "华东_3", 5), ("华东", 4, "华东_4", 5),
+                        ("华东", 5, "华东_5", 3), ("西北", 1, "西北", 2)]
+    back = read_workbooks(spark, os.path.join(out, "workbooks")).filter(F.col("row_no") > 1).collect()
+    values = sorted(int(r.cells[1][1:]) for r in back if r.sheet_name.startswith("华东"))
+    assert values == list(range(1, 24))
+    sheet2 = sorted(int(r.cells[1][1:]) for r in back if r.sheet_name == "华东_2")
+    assert sheet2 == [6, 7, 8, 9, 10]
