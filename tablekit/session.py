@@ -78,27 +78,32 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per context).
 
-    Jobs that run Python on executors (CSV parsing, workbook writing,
-    frequent-value summaries) refer to functions of this package; the
-    package is zipped into the shared folder and added to the context.
+    Jobs that run Python on executors (CSV decoding, workbook reading and
+    writing, frequent-value summaries) refer to functions of this package;
+    the package is zipped into the shared folder and added to the context,
+    which hands it to every executor.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target_dir = job_dir(spark, "package")
-    local = target_dir[len("file:"):] if target_dir.startswith("file:") else target_dir
-    if "://" in local:
-        local = tempfile.mkdtemp(prefix="tablekit-pkg-")
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "tablekit.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
         for folder, _, files in os.walk(root):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.join("tablekit", os.path.relpath(full, root)))
-    sc.addPyFile(archive)
+    target = f"{job_dir(spark, 'package')}/tablekit.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(id(sc))
