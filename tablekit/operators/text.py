@@ -181,3 +181,28 @@ def sorted_lines(df: DataFrame, key: str, order: Sequence[Column], text: str = "
     """
     lines = exploded_lines(df, key, text).filter(F.col("line") != "")
     return number_within(lines, [key], list(order), "position").select(key, "position", "line")
+
+
+# Sort keys of the line sorter: Chinese pinyin and stroke order come from
+# the CLDR collations of Spark (ICU), length counts code points.
+LINE_SORT_KEYS = {
+    "pinyin": lambda: F.collate("line", "zh"),
+    "stroke": lambda: F.collate("line", "zh_Hant"),
+    "length": lambda: F.length("line"),
+}
+
+
+def sort_lines(df: DataFrame, key: str, by: str = "pinyin", descending: bool = False, text: str = "text") -> DataFrame:
+    """Trimmed non-empty lines of each text in a stable sort.
+
+    ``by`` is ``pinyin``, ``stroke``, ``length`` or ``original``. Descending
+    reverses the ascending result, ties included (so among equal keys the
+    later line comes first); ``original`` order is never reversed.
+    """
+    if by == "original":
+        return sorted_lines(df, key, [F.col("line_no").asc()], text)
+    if by not in LINE_SORT_KEYS:
+        raise ValueError(f"unknown sort key {by}")
+    sort_key = LINE_SORT_KEYS[by]()
+    order = [sort_key.desc(), F.col("line_no").desc()] if descending else [sort_key.asc(), F.col("line_no").asc()]
+    return sorted_lines(df, key, order, text)

@@ -68,17 +68,17 @@ def extract_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sort_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each paste's lines by length, longest first (later line first on ties)."""
-    return text.sorted_lines(_pastes(spark, tables_dir), KEY, [F.length("line").desc(), F.col("line_no").desc()])
+    return text.sort_lines(_pastes(spark, tables_dir), KEY, "length", descending=True)
 
 
 def sort_lines_pinyin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each paste's lines in Chinese pinyin order (stable)."""
-    return text.sorted_lines(_pastes(spark, tables_dir), KEY, [F.collate("line", "zh").asc(), F.col("line_no").asc()])
+    return text.sort_lines(_pastes(spark, tables_dir), KEY, "pinyin")
 
 
 def sort_lines_stroke(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each paste's lines in Chinese stroke order (stable)."""
-    return text.sorted_lines(_pastes(spark, tables_dir), KEY, [F.collate("line", "zh_Hant").asc(), F.col("line_no").asc()])
+    return text.sort_lines(_pastes(spark, tables_dir), KEY, "stroke")
 
 
 def extract_and_check_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

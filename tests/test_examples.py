@@ -204,3 +204,15 @@ def test_read_csv_files(spark, tmp_out):
 
     rows = {(r.path.rsplit("/", 1)[-1], r.row_id, r.column_name): r.value for r in read_csv_files(spark, tmp_out).collect()}
     assert rows[("a.csv", 2, "z")] == "6" and rows[("b.csv", 1, "x")] == "1"
+
+
+def test_line_sorting(spark):
+    df = spark.createDataFrame([(1, "bb\n a\n\n中国\ncc\n阿\nd")], "id bigint, text string")
+
+    def lines(by, desc=False):
+        return [r.line for r in text.sort_lines(df, "id", by, desc).orderBy("position").collect()]
+
+    assert lines("length", True) == ["cc", "中国", "bb", "d", "阿", "a"]
+    assert lines("original", True) == ["bb", "a", "中国", "cc", "阿", "d"]
+    pinyin = lines("pinyin")
+    assert pinyin.index("阿") < pinyin.index("中国")
