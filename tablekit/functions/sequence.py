@@ -3,7 +3,8 @@
 A ``row_number()`` over the whole table moves every row into one task. Here
 the sort range-partitions the rows, each partition numbers its rows locally,
 and a running total of the per-partition counts (one row per partition, so a
-bounded, broadcast table) turns local numbers into global ones.
+bounded, broadcast table) turns local numbers into global ones. The tagged
+rows are written once so that both passes see the same partitions.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 _PID = "__tk_pid"
 _MID = "__tk_mid"
 
@@ -20,14 +23,19 @@ _MID = "__tk_mid"
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position", start: int = 1) -> DataFrame:
     """Add ``name``, the 1-based place of each row in ``order``.
 
-    ``order`` must be a total order (end it with a unique key), so that both
-    passes over the sorted rows see the same sequence.
+    ``order`` must be a total order (end it with a unique key). The sorted
+    rows are tagged with their partition and their place in it and written
+    once to the shared folder: the range boundaries of a sort come from
+    random sampling, so a second pass over the unsorted input could cut the
+    partitions differently. Counting per partition and numbering both read
+    the written rows.
     """
     tagged = (
         df.orderBy(*order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
     )
+    tagged = cut_lineage(tagged, "positions")
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__tk_n"))
     # bounded by the number of partitions
     offsets = counts.select(

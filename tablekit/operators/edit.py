@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import small_side
 from ..functions.sequence import with_position
 from ..session import cut_lineage
 from .browse import ROW_ID, user_columns
@@ -109,8 +110,11 @@ def replay(table: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
         inserts.select(ROW_ID, F.col(ORDER).alias("__born"))
     )
     targeted = log.filter(F.col("action").isin("update", "delete"))
-    # a row id is known when it is a row of the table or of an insert
-    present = born.select(ROW_ID, F.lit(True).alias("__present"), "__born")
+    # a row id is known when it is a row of the table or of an insert; only
+    # the ids the log names are looked up, so the table's ids are not
+    # shuffled when that list is small enough to send to every task
+    named = small_side(targeted.select(ROW_ID).where(F.col(ROW_ID).isNotNull()).distinct())
+    present = born.join(named, ROW_ID, "left_semi").select(ROW_ID, F.lit(True).alias("__present"), "__born")
     located = targeted.join(present, ROW_ID, "left")
     known = F.coalesce(F.col("__present"), F.lit(False))
     alive_from = known & (F.col("__born").isNull() | (F.col(ORDER) > F.col("__born")))

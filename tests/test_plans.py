@@ -51,3 +51,22 @@ def test_results_ignore_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_positions_are_exact_with_many_small_partitions(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tablekit.functions.sequence import with_position
+
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = [spark.conf.get(k) for k in keys]
+    try:
+        spark.conf.set(keys[0], "40")
+        spark.conf.set(keys[1], "16384")
+        df = spark.read.parquet(os.path.join(data_dir, "sf0.01", "order_sheet.parquet"))
+        rows = with_position(df, [F.col("amount").asc_nulls_first(), F.col("row_id").asc()], "pos").select("pos", "row_id", "amount").collect()
+    finally:
+        for k, v in zip(keys, before):
+            spark.conf.set(k, v)
+    want = sorted(rows, key=lambda r: (r.amount is not None, (r.amount or "").encode("utf-8"), r.row_id))
+    assert [r.pos for r in want] == list(range(1, len(rows) + 1))
