@@ -22,6 +22,9 @@ class NotAQuery(ValueError):
     pass
 
 
+DOUBLE_QUOTED = "spark.sql.ansi.doubleQuotedIdentifiers"
+
+
 def check_read_only(spark: SparkSession, sql: str) -> None:
     """Raise :class:`NotAQuery` unless ``sql`` is exactly one query."""
     parser = spark._jsparkSession.sessionState().sqlParser()
@@ -31,12 +34,24 @@ def check_read_only(spark: SparkSession, sql: str) -> None:
         raise NotAQuery(f"only a single read-only query is allowed: {str(exc).splitlines()[0]}") from None
 
 
-def run_select(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Register ``tables`` as temporary views and run one read-only query."""
-    check_read_only(spark, sql)
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+def run_select(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame],
+               double_quoted_identifiers: bool = False) -> DataFrame:
+    """Register ``tables`` as temporary views and run one read-only query.
+
+    With ``double_quoted_identifiers`` the text may quote names with ``"``
+    (as SQLite and standard SQL do) instead of backticks; the setting holds
+    only while the query is parsed and analysed.
+    """
+    before = spark.conf.get(DOUBLE_QUOTED, "false")
+    if double_quoted_identifiers:
+        spark.conf.set(DOUBLE_QUOTED, "true")
+    try:
+        check_read_only(spark, sql)
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(sql)
+    finally:
+        spark.conf.set(DOUBLE_QUOTED, before)
 
 
 def describe_tables(tables: Mapping[str, DataFrame], sample_rows: int = 5) -> DataFrame:

@@ -139,7 +139,8 @@ def find_replace(text: Column, find: str, replacement: str, use_regex: bool = Fa
     if find == "":
         return text, F.lit(0).cast("long")
     pattern = find_pattern(find, use_regex, case_sensitive)
-    rep = replacement if use_regex else replacement.replace("\\", "\\\\").replace("$", "\\$")
+    # with a pattern, $1 names a group and $& the whole match (Java spells it $0)
+    rep = replacement.replace("$&", "$0") if use_regex else replacement.replace("\\", "\\\\").replace("$", "\\$")
     return F.regexp_replace(text, pattern, rep), F.regexp_count(text, F.lit(pattern)).cast("long")
 
 

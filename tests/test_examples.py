@@ -216,3 +216,13 @@ def test_line_sorting(spark):
     assert lines("original", True) == ["bb", "a", "中国", "cc", "阿", "d"]
     pinyin = lines("pinyin")
     assert pinyin.index("阿") < pinyin.index("中国")
+
+
+def test_double_quoted_names_and_regex_replacements(spark):
+    df = spark.createDataFrame([(1, "a-1"), (2, "b-22")], "row_id bigint, `订单 编号` string")
+    out = sql.run_select(spark, 'SELECT "订单 编号" AS v FROM t ORDER BY row_id', {"t": df}, double_quoted_identifiers=True)
+    assert [r.v for r in out.collect()] == ["a-1", "b-22"]
+    assert spark.conf.get("spark.sql.ansi.doubleQuotedIdentifiers") == "false"
+    new, n = text.find_replace(F.col("t"), r"([a-z])-(\d+)", "$2:$1[$&]", use_regex=True, case_sensitive=True)
+    got = spark.createDataFrame([("x a-1 b-22",)], "t string").select(new.alias("t"), n.alias("n")).first()
+    assert (got.t, got.n) == ("x 1:a[a-1] 22:b[b-22]", 2)
