@@ -92,18 +92,20 @@ def delete_rows(table: DataFrame, edits: DataFrame) -> DataFrame:
     return table.join(ids, ROW_ID, "left_anti")
 
 
-def replay(table: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+def replay(table: DataFrame, edits: DataFrame, first_insert_id: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply the whole log; returns ``(final table, rejected edits)``.
 
     An update is rejected when its row does not exist at that moment or its
     column is not a table column; a delete when its row does not exist. The
-    k-th insert gets row id ``max(row_id) + k``. Untouched rows keep every
-    value; the final table has the input's columns in order.
+    k-th insert gets row id ``first_insert_id + k - 1`` (by default one past
+    the table's largest ``row_id``). Untouched rows keep every value; the
+    final table has the input's columns in order.
     """
     cols = user_columns(table)
     width = len(cols)
     log = distinct_edits(edits)
-    inserts = numbered_inserts(edits, width, max_row_id(table) + 1)
+    first = first_insert_id if first_insert_id is not None else max_row_id(table) + 1
+    inserts = numbered_inserts(edits, width, first)
 
     # when each row starts to exist: NULL for rows present from the start
     born = table.select(ROW_ID, F.lit(None).cast(log.schema[ORDER].dataType).alias("__born")).unionByName(
