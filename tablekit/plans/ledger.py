@@ -356,3 +356,20 @@ SELECT row_id,
        CASE WHEN order_date IS NULL OR order_date = '' THEN 'empty' WHEN d IS NOT NULL THEN 'converted' ELSE 'failed' END AS status
 FROM (SELECT row_id, order_date, {_CONVERT_DATE_DUCK} AS d FROM order_sheet)
 """
+
+REGEX_REPLACE_SQL = f"""
+SELECT row_id, new AS remark, COALESCE(new <> remark, false) AS changed
+FROM (SELECT row_id, remark, regexp_replace(remark, '{_WS_CLASS}*[,，;]+{_WS_CLASS}*', ', ', 'g') AS new FROM order_sheet)
+"""
+
+SPLIT_COLUMN_SQL = f"""
+WITH p AS (
+  SELECT row_id,
+         CASE WHEN remark IS NULL OR remark = '' THEN []
+              ELSE list_transform(string_split(remark, ','), lambda x: {_strip_duck('x')}) END AS parts
+  FROM order_sheet
+),
+q AS (SELECT row_id, parts, (SELECT max(len(parts)) FROM p) AS width FROM p)
+SELECT row_id, CAST(i AS INTEGER) AS part_no, COALESCE(parts[i], '') AS part
+FROM (SELECT row_id, parts, width, unnest(range(1, width + 1)) AS i FROM q WHERE width > 1)
+"""

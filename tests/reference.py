@@ -14,6 +14,8 @@ PAIRS = {
     "priority_status_pivot": (orders_pivot.priority_status_pivot, orders_pivot.PRIORITY_STATUS_PIVOT_SQL),
     "filter_contains": (ledger.filter_contains, ledger.FILTER_CONTAINS_SQL),
     "group_summary": (ledger.group_summary, ledger.GROUP_SUMMARY_SQL),
+    "regex_replace": (ledger.regex_replace, ledger.REGEX_REPLACE_SQL),
+    "split_column": (ledger.split_column, ledger.SPLIT_COLUMN_SQL),
     "table_stats": (ledger.table_stats, ledger.TABLE_STATS_SQL),
     "browse_table": (ledger.browse_table, ledger.BROWSE_TABLE_SQL),
     "search_all_columns": (ledger.search_all_columns, ledger.SEARCH_ALL_COLUMNS_SQL),
