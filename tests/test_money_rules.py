@@ -85,3 +85,38 @@ def test_invoice_amounts(spark, folder):
             want[r.row_id] = (a * rates[code]).quantize(Decimal("0.01"), ROUND_HALF_UP)
     got = {r.row_id: r.cny for r in orders_diff.invoice_words_cny(spark, folder).collect()}
     assert got == want
+
+
+def test_float_text_and_typed_columns(spark, folder):
+    from tablekit.plans import ledger
+
+    rows = {r.row_id: r for r in spark.read.parquet(os.path.join(folder, "order_sheet.parquet")).collect()}
+    conv = {r.row_id: (r.amount, r.status) for r in ledger.convert_number(spark, folder).collect()}
+    typed = {r.row_id: r for r in ledger.typed_order_ledger(spark, folder).collect()}
+    for rid, r in rows.items():
+        a = amount(r.amount)
+        if r.amount in (None, ""):
+            assert conv[rid] == (r.amount, "empty")
+        elif a is None:
+            assert conv[rid] == (r.amount, "failed")
+        else:
+            assert conv[rid] == (repr(float(trim(r.amount))), "converted")
+        t = typed[rid]
+        want_value = a.quantize(Decimal("0.01"), ROUND_HALF_UP) if a is not None else None
+        assert t.amount_value == want_value
+        q = trim(r.quantity)
+        assert t.quantity_value == (int(q) if re.fullmatch(r"[0-9]+", q) else None)
+        assert t.order_day == day(r.order_date)
+        code = trim(r.currency).upper()
+        assert t.currency_code == (code or None)
+
+
+def test_words_of_ledger_amounts(spark, folder):
+    from .test_numerals import spelled
+
+    rows = {r.row_id: r.amount for r in spark.read.parquet(os.path.join(folder, "order_sheet.parquet")).collect()}
+    got = {r.row_id: r.words for r in orders_diff.amount_in_words(spark, folder).collect()}
+    for rid, raw in rows.items():
+        s = trim(raw)
+        ok = re.fullmatch(r"[0-9]+(\.[0-9]+)?", s) and len(s.split(".")[0].lstrip("0")) <= 16
+        assert got[rid] == (spelled(s) if ok else ""), raw
