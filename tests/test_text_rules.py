@@ -102,3 +102,47 @@ def test_sort_by_length(spark, folder, texts):
         kept = [trim(s) for s in lines(t) if trim(s)]
         want = list(reversed(sorted(kept, key=len)))
         assert [got.get(pid, {})[i] for i in range(1, len(want) + 1)] == want
+
+
+WEIGHTS = [7, 9, 10, 5, 8, 4, 2, 1, 6, 3, 7, 9, 10, 5, 8, 4, 2]
+
+
+def id_verdict(value: str):
+    if len(value) != 18:
+        return (False, "format", None)
+    v = value.upper()
+    if v[17] != "10X98765432"[sum(int(c) * w for c, w in zip(v[:17], WEIGHTS)) % 11]:
+        return (False, "check_digit", None)
+    try:
+        import datetime as dt
+
+        dt.date(int(v[6:10]), int(v[10:12]), int(v[12:14]))
+    except ValueError:
+        return (False, "birth_date", None)
+    return (True, None, "男" if int(v[16]) % 2 else "女")
+
+
+def test_ids_in_pastes(spark, folder, texts):
+    got = {(r.paste_id, r.value): (r.valid, r.reason, r.sex) for r in pastes.extract_and_check_ids(spark, folder).collect()}
+    want = {}
+    for pid, t in texts.items():
+        for m in re.finditer(ENTITY["idcard"], t):
+            want[(pid, m.group(0))] = id_verdict(m.group(0))
+    assert got == want
+
+
+def test_document_counts(spark, folder):
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).collect()
+    want = {}
+    for d in docs:
+        t = d.text or ""
+        row = want.setdefault(d.lang, [0, 0, 0, 0, 0, 0])
+        row[0] += 1
+        row[1] += len(t)
+        row[2] += len(re.sub(f"[{WS}]", "", t))
+        row[3] += len(re.findall("[一-龥]", t))
+        row[4] += len(re.findall("[a-zA-Z]+", t))
+        row[5] += len(lines(t)) if t else 0
+    got = {r.lang: [r.documents, r.characters, r.non_space, r.chinese, r.english_words, r.lines]
+           for r in pastes.document_text_stats(spark, folder).collect()}
+    assert got == want
