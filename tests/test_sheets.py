@@ -3,6 +3,8 @@
 import os
 import re
 
+import pytest
+
 from tablekit.operators import sheets
 
 
@@ -72,3 +74,53 @@ def test_load_sheets_small(spark, small_dir):
 
 def test_load_sheets_odd(spark, data_dir):
     _check(spark, os.path.join(data_dir, "odd"))
+
+
+def _header_rows(rows):
+    by_sheet = {}
+    for r in rows:
+        by_sheet.setdefault((r.file_name, r.sheet_name), {})[r.row_no] = r
+    out = {}
+    for key, sheet in by_sheet.items():
+        ordered = [sheet[n] for n in sorted(sheet)]
+        scored = [(sum(not _blank(c) for c in (r.cells or [])), r) for r in ordered if 1 <= r.row_no <= 10]
+        best = max((s for s, _ in scored), default=-1)
+        out[key] = (next(r for s, r in scored if s == best) if best >= 2 else ordered[0], ordered)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_headers_cells_and_blank_columns(spark, data_dir, folder):
+    from tablekit.plans import workbooks
+
+    tables_dir = os.path.join(data_dir, folder)
+    rows = spark.read.parquet(os.path.join(tables_dir, "sheet_rows.parquet")).collect()
+    heads = _header_rows(rows)
+    names = {(r.file_name, r.sheet_name, r.position): (r.raw, r.name) for r in workbooks.normalize_headers(spark, tables_dir).collect()}
+    cells = {(r.file_name, r.sheet_name, r.row_no): list(r.cells) for r in workbooks.normalize_cells(spark, tables_dir).collect()}
+    kept = {(r.file_name, r.sheet_name, r.position): (r.header, r.new_position)
+            for r in workbooks.drop_blank_columns(spark, tables_dir).collect()}
+    want_names, want_cells, want_kept = {}, {}, {}
+    for key, (header, ordered) in heads.items():
+        hc = header.cells or []
+        for i, (raw, name) in enumerate(zip(hc, _names(hc)), start=1):
+            want_names[(*key, i)] = (raw, name)
+        data = []
+        for r in ordered:
+            if r.row_no <= header.row_no:
+                continue
+            cs, ts = list(r.cells or []), list(r.cell_types or [])
+            fixed = []
+            for i in range(len(hc)):
+                v = cs[i] if i < len(cs) and cs[i] is not None else ""
+                if (ts[i] if i < len(ts) else None) == "n" and re.fullmatch(r"-?[0-9]+\.0", v):
+                    v = v[:-2]
+                fixed.append(v)
+            want_cells[(*key, r.row_no)] = fixed
+            data.append(fixed)
+        keep = [i for i in range(len(hc)) if not data or any(not _blank(row[i]) for row in data)]
+        for new, i in enumerate(keep, start=1):
+            want_kept[(*key, i + 1)] = (hc[i], new)
+    assert names == want_names
+    assert cells == want_cells
+    assert kept == want_kept
