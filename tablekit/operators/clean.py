@@ -163,6 +163,18 @@ def split_column(df: DataFrame, column: str, delimiter: str = ",", max_splits: i
     return df.select("*", *[F.coalesce(F.get(parts, i), F.lit("")).alias(f"{column}_{i + 1}") for i in range(n)])
 
 
+def split_change(df: DataFrame, column: str, delimiter: str = ",", max_splits: int = 0) -> DataFrame:
+    """Change table of splitting ``column``: rows that split into more than one
+    part are ``changed``; ``after`` shows the stripped parts as a JSON list."""
+    parts = F.when(is_empty(column), F.array().cast("array<string>")).otherwise(split_parts(column, delimiter, max_splits))
+    return df.select(
+        ROW_ID,
+        _q(column).alias("before"),
+        F.to_json(parts).alias("after"),
+        F.when(F.size(parts) > 1, F.lit("changed")).alias("status"),
+    )
+
+
 def convert_number(df: DataFrame, column: str) -> DataFrame:
     """Change table rewriting strict numbers as Python float text.
 

@@ -226,3 +226,15 @@ def test_double_quoted_names_and_regex_replacements(spark):
     new, n = text.find_replace(F.col("t"), r"([a-z])-(\d+)", "$2:$1[$&]", use_regex=True, case_sensitive=True)
     got = spark.createDataFrame([("x a-1 b-22",)], "t string").select(new.alias("t"), n.alias("n")).first()
     assert (got.t, got.n) == ("x 1:a[a-1] 22:b[b-22]", 2)
+
+
+def test_split_preview_and_reconcile_tolerances(spark):
+    df = spark.createDataFrame([(1, "a,b"), (2, "c"), (3, None), (4, " x , y ,z")], "row_id bigint, v string")
+    p = clean.preview(clean.split_change(df, "v")).collect()
+    assert [(r.row_id, r.after) for r in p] == [(1, '["a","b"]'), (4, '["x","y","z"]')] and p[0].affected_count == 2
+    schema = "row_id bigint, order_no string, line_no string, amount string, order_date string"
+    a = spark.createDataFrame([(1, "k", "1", "100.00", "2024-01-01"), (2, "j", "1", "5", "2024/1/1")], schema)
+    b = spark.createDataFrame([(1, "k", "1", "100.90", "2024-01-04"), (2, "j", "1", "7", "2024年1月9日")], schema)
+    loose = {r.order_no: (r.amount_mismatch, r.date_mismatch, r.date_diff_days) for r in diff.reconcile_join(
+        a, b, ["order_no", "line_no"], amount="amount", date="order_date", amount_tolerance="1.00", date_tolerance_days=3).collect()}
+    assert loose == {"k": (False, False, 3), "j": (True, True, 8)}
