@@ -25,10 +25,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space, as Java's (?U)\s (the White_Space property).
-_WS = r"(?U)\s"
-
-
 def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
