@@ -29,7 +29,7 @@ def load_into(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
     (long.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_id").parquet(tables))
     todo.select("file_id").write.mode("append").parquet(done_path)
-    return spark.read.parquet(tables)
+    return spark.read.schema(long.schema).parquet(tables)
 
 
 def load_csv_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -59,7 +59,8 @@ def load_workbooks(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     wide_path = f"{out_dir}/tables"
     (long.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_name", "sheet_name").parquet(wide_path))
-    return spark.read.parquet(wide_path).select(
+    # the written schema keeps partition values as text ('01' stays '01')
+    return spark.read.schema(long.schema).parquet(wide_path).select(
         "file_name", "sheet_name", "table_name", "row_id", "column_position", "column_name", "value"
     )
 

@@ -124,3 +124,15 @@ def test_headers_cells_and_blank_columns(spark, data_dir, folder):
     assert names == want_names
     assert cells == want_cells
     assert kept == want_kept
+
+
+def test_sheet_names_that_look_like_numbers_stay_text(spark, tmp_out):
+    from tablekit.plans import workbooks
+
+    rows = [("01.xlsx", "01", 1, ["a", "b"], ["s", "s"]), ("01.xlsx", "01", 2, ["1.0", "x"], ["n", "s"]),
+            ("01.xlsx", "2024", 1, ["c", "d"], ["s", "s"]), ("01.xlsx", "2024", 2, ["y", ""], ["s", "s"])]
+    df = spark.createDataFrame(rows, "file_name string, sheet_name string, row_no int, cells array<string>, cell_types array<string>")
+    df.write.parquet(os.path.join(tmp_out, "sheet_rows.parquet"))
+    out = workbooks.load_workbooks(spark, tmp_out, os.path.join(tmp_out, "loaded"))
+    got = sorted((r.sheet_name, r.column_name, r.value) for r in out.collect())
+    assert got == [("01", "a", "1"), ("01", "b", "x"), ("2024", "c", "y")]
