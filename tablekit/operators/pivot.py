@@ -95,3 +95,19 @@ def crosstab(df: DataFrame, row_field: str, col_field: str, value_field: str | N
     long = wide.select(F.col(f"`{row_field}`").alias(row_field), stack)
     out_type = "bigint" if func == "count" else "double"
     return long.withColumn(value_name, F.coalesce(F.col(value_name).cast(out_type), F.lit(0).cast(out_type)))
+
+
+def crosstab_wide(df: DataFrame, row_field: str, col_field: str, value_field: str | None, func: str = "sum") -> DataFrame:
+    """The cross table as a grid: one row per row key, one column per column
+    value in text order, every missing cell 0."""
+    keyed = df.filter(~is_empty(row_field))
+    values = pivot_values(df, col_field)
+    value = _value(df, value_field) if value_field else F.lit(1)
+    agg = _aggregate(func, value, _exact(df, value_field) if value_field else None)
+    if not values:
+        return keyed.select(F.col(f"`{row_field}`").alias(row_field)).distinct()
+    wide = keyed.groupBy(F.col(f"`{row_field}`").alias(row_field)).pivot(col_field, values).agg(agg)
+    out_type = "bigint" if func == "count" else "double"
+    return wide.select(
+        F.col(f"`{row_field}`"), *[F.coalesce(F.col(f"`{v}`").cast(out_type), F.lit(0).cast(out_type)).alias(v) for v in values]
+    )

@@ -238,3 +238,12 @@ def test_split_preview_and_reconcile_tolerances(spark):
     loose = {r.order_no: (r.amount_mismatch, r.date_mismatch, r.date_diff_days) for r in diff.reconcile_join(
         a, b, ["order_no", "line_no"], amount="amount", date="order_date", amount_tolerance="1.00", date_tolerance_days=3).collect()}
     assert loose == {"k": (False, False, 3), "j": (True, True, 8)}
+
+
+def test_crosstab_grid(spark):
+    df = spark.createDataFrame([(1, "东", "甲", "5"), (2, "东", "乙", "x"), (3, "西", "甲", "2"), (4, "", "甲", "9"), (5, "南", "", "1")],
+                               "row_id bigint, r string, c string, v string")
+    grid = {row["r"]: (row["乙"], row["甲"]) for row in pivot.crosstab_wide(df, "r", "c", None, "count").collect()}
+    assert grid == {"东": (1, 1), "西": (0, 1), "南": (0, 0)}
+    sums = {row["r"]: (row["乙"], row["甲"]) for row in pivot.crosstab_wide(df, "r", "c", "v", "sum").collect()}
+    assert sums == {"东": (0.0, 5.0), "西": (0.0, 2.0), "南": (0.0, 0.0)}
