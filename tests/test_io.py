@@ -146,3 +146,22 @@ def test_large_group_continues_in_further_sheets(spark):
     assert values == list(range(1, 24))
     sheet2 = sorted(int(r.cells[1][1:]) for r in back if r.sheet_name == "华东_2")
     assert sheet2 == [6, 7, 8, 9, 10]
+
+
+def test_compare_and_reconcile_write_their_outputs(spark, small_dir):
+    from tablekit.plans import orders_diff
+
+    out = tempfile.mkdtemp()
+    summary = orders_diff.compare_files(spark, small_dir, out).first()
+    assert spark.read.parquet(f"{out}/only_a").count() == summary.only_a
+    assert spark.read.parquet(f"{out}/only_b").count() == summary.only_b
+    assert spark.read.parquet(f"{out}/both").count() == summary.both
+    assert spark.read.parquet(f"{out}/changed_cells").count() == summary.changed_cells
+    out2 = tempfile.mkdtemp()
+    outcomes = orders_diff.reconcile_tables(spark, small_dir, out2)
+    counts = spark.read.parquet(f"{out2}/summary").first()
+    assert counts.matched == outcomes.filter("category = 'matched'").count()
+    samples = spark.read.parquet(f"{out2}/samples")
+    per = {r.outcome: r["count"] for r in samples.groupBy("outcome").count().collect()}
+    assert per and all(n <= 50 for n in per.values())
+    assert per.get("amount_mismatch", 0) == min(50, counts.amount_mismatch)
