@@ -57,11 +57,12 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, a digest and a list of the personal data in every document."""
     found = personal_data(read_table(spark, tables_dir, "documents"))
-    counts = {
-        f"n_{kind}": F.size(F.filter("certain", lambda s, kind=kind: s["kind"] == kind)).cast("long") for kind in CERTAIN
-    }
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *(count.alias(name) for name, count in counts.items()),
+        "doc_id", *(count(kind) for kind in CERTAIN),
         F.sha2(listed(F.col("certain")), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
     )
 
