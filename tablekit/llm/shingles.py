@@ -134,6 +134,17 @@ def word_hashes(column: pa.Array, plain: bool = False) -> tuple[np.ndarray, np.n
     return words, bounds
 
 
+def stem_hashes(column: pa.Array, starts: np.ndarray, length: int = 5) -> np.ndarray:
+    """Hash of the first ``length`` bytes of each word found by ``located_words(column, plain=True)``."""
+    data, _ = text_buffers(column)
+    total, inside = np.zeros(len(starts), dtype=np.uint64), np.ones(len(starts), dtype=bool)
+    for j in range(length):
+        letters = _PLAIN[data[np.minimum(starts + j, len(data) - 1)]] * (starts + j < len(data))
+        inside &= letters != 0
+        total = total * np.uint64(257) + letters * inside
+    return mix(total + np.uint64(length))
+
+
 def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of each run of ``length`` consecutive words."""
     count = len(words) - length + 1

@@ -1,7 +1,7 @@
 """Toxicity scores by logistic regression trained with FTRL-Proximal.
 
-A text's features are its distinct words, word pairs and skip-grams (pairs with
-one word between them), hashed into ``2**BITS`` slots. FTRL-Proximal keeps a
+A text's features are its distinct words, word stems, word pairs and skip-grams
+(pairs with one word between them), hashed into ``2**BITS`` slots. FTRL-Proximal keeps a
 learning rate per coordinate and its L1 term leaves most weights at zero, so
 the model that travels to the tasks is a short sorted list.
 """
@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.llm.shingles import mix, word_hashes
+from tablekit.llm.shingles import located_words, mix, stem_hashes
 from tablekit.session import ship_package
 
 BITS = 22
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 10_000
 TRAINING_CHARS = 20_000
 
 
@@ -33,17 +33,19 @@ class ToxicityModel:
     bias: float
 
 
-def _features(words: np.ndarray) -> np.ndarray:
-    """Feature slots of words, word pairs and skip-grams, with repeats."""
+def _features(words: np.ndarray, stems: np.ndarray) -> np.ndarray:
+    """Feature slots of words, stems, word pairs and skip-grams, with repeats."""
     pairs = mix(words[:-1] * np.uint64(3) + words[1:])
     skips = mix(words[:-2] * np.uint64(5) + words[2:])
-    return (np.concatenate([words, pairs, skips]) >> np.uint64(64 - BITS)).astype(np.int64)
+    return (np.concatenate([words, stems, pairs, skips]) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
 def fit(rows: list[tuple[str, int]], passes: int = 3, alpha: float = 0.3, beta: float = 1.0, l1: float = 2.0, l2: float = 1.0) -> ToxicityModel:
     """Train on (text, 0 or 1) rows, one update per row."""
-    words, bounds = word_hashes(pa.array([text for text, _ in rows], pa.string()), plain=True)
-    slots = [np.unique(_features(words[a:b])) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    texts = pa.array([text for text, _ in rows], pa.string())
+    words, bounds, starts = located_words(texts, plain=True)
+    stems = stem_hashes(texts, starts)
+    slots = [np.unique(_features(words[a:b], stems[a:b])) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
     bias = 1 << BITS
 
@@ -68,8 +70,7 @@ def fit(rows: list[tuple[str, int]], passes: int = 3, alpha: float = 0.3, beta:
 def fit_sample(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", rows: int = TRAINING_ROWS, chars: int = TRAINING_CHARS) -> ToxicityModel:
     """Train on at most ``rows`` labelled texts of at most ``chars`` characters.
 
-    The sample is spread by a hash of the text and half of it may be of either
-    label, weighted by nothing else. Rows without text or label teach nothing;
+    The sample is spread by a hash of the text. Rows without text or label teach nothing;
     without any rows every text scores one half.
     """
     texts = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
@@ -83,10 +84,11 @@ def _score(model: ToxicityModel):
         known = np.zeros(1 << BITS, dtype=np.float32)
         known[model.slots] = model.weights
         for batch in batches:
-            words, bounds = word_hashes(batch.column("text"), plain=True)
+            words, bounds, starts = located_words(batch.column("text"), plain=True)
+            stems = stem_hashes(batch.column("text"), starts)
             totals = np.full(batch.num_rows, model.bias)
             for i, (start, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-                slots = _features(words[start:end])
+                slots = _features(words[start:end], stems[start:end])
                 slots = np.unique(slots[known[slots] != 0])
                 totals[i] += known[slots].sum()
             scores = 1 / (1 + np.exp(-np.clip(totals, -30, 30)))
