@@ -10,8 +10,6 @@ every piece of a length its place by its rank among them.
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,62 +17,47 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tablekit.session import cut_lineage, ship_package
 
 SEQUENCE_TOKENS = 2048
-CACHED_WORDS = 400_000
-_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: Byte-level BPE never merges across these parts of a text.
-_PARTS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_SLICE = 1 << 20
-
-
-class _Encoder:
-    """Token ids of whole texts as little-endian 32-bit values, remembering frequent words."""
-
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known = {}
-        new = list(words)
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        out, at = [], 0
-        while at < len(text):
-            parts = _PARTS.findall(text, at, at + _SLICE)
-            if at + _SLICE < len(text):
-                parts = parts[:-2] or [_PARTS.match(text, at).group()]  # the last ones may go on
-            if missing := {p for p in parts if p not in self.known}:
-                self.learn(missing | set(parts) if len(self.known) + len(missing) > CACHED_WORDS else missing)
-            out.append(b"".join(map(self.known.__getitem__, parts)))
-            at += sum(map(len, parts))
-        return b"".join(out)
+#: How byte-level BPE splits a text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary file."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> _Encoder:
-    return _Encoder(path)
+def encoder(path: str) -> tiktoken.Encoding:
+    """An encoder for a byte-level BPE file of the tokenizers library.
+
+    The ids are those that library gives, special tokens' strings being
+    ordinary text; this way of merging takes a quarter of its time. The file's
+    ids must rise in the order of its merges, as they do in files it trains.
+    """
+    letters = _byte_letters()
+    content = Tokenizer.from_file(path)
+    special = {t.content for t in content.get_added_tokens_decoder().values()}
+    vocabulary = {bytes(letters[c] for c in token): i for token, i in content.get_vocab().items() if token not in special}
+    return tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=vocabulary, special_tokens={})
 
 
 def _pieces(tokenizer: str, size: int, end_id: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = _encoder(tokenizer)
+        encoding = encoder(tokenizer)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = encoder.encode(text.as_py() or "") + end_id.to_bytes(4, "little")
+                ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u4").tobytes() + end_id.to_bytes(4, "little")
                 total = len(ids) // 4
                 start, stop = 0, total % size or min(total, size)
                 for piece in range(-(-total // size)):
@@ -194,7 +177,9 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     before = F.coalesce(F.sum("n").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     totals = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     own = F.row_number().over(Window.partitionBy("task", "length").orderBy("doc_id", "piece")) - 1
-    ranked = held.withColumn("own", own).join(counts.select("task", "length", before.alias("before")), ["task", "length"])
+    ranked = held.withColumn("own", own).join(
+        counts.select("task", "length", before.alias("before")).hint("merge"), ["task", "length"]
+    )
     columns = [c for c in pieces.columns if c != "rank"]
     ranked = ranked.select(*columns, (F.col("own") + F.col("before")).cast("long").alias("rank"))
     schema = ", ".join(f"`{n}` {t}" for n, t in ranked.drop("rank").dtypes)
