@@ -18,11 +18,11 @@ from tablekit.llm.packing import pack, token_pieces
 from tablekit.llm.personal_data import personal_data, redact
 from tablekit.session import cut_lineage, read_table
 
-LEAST_SHARE = 0.5
+LEAST_SHARE = 0.35
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no single language has half of."""
+    """Drop documents without letters and those whose words fit no language well enough to lead clearly."""
     found = identify_languages(docs, fit_sample(docs))
     kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE))
     return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
