@@ -31,11 +31,11 @@ _FOUND = "doc_id long, item_id long, containment double"
 
 @dataclass
 class _Items:
-    """A block of items: ids, shingle sets and, by size partition, MinHash values with their items."""
+    """A block of items: ids, shingle sets and, by size partition, sorted MinHash keys with their items."""
 
     ids: list[int]
     sets: list[np.ndarray]
-    by_size: dict[int, list[tuple[np.ndarray, np.ndarray]]]
+    by_size: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def _prepare(rows: list) -> _Items:
@@ -53,25 +53,43 @@ def _prepare(rows: list) -> _Items:
     for size, members in sizes.items():
         bounds = np.cumsum([0] + [len(sets[i]) for i in members[:-1]])
         values = circulant_minima(np.concatenate([sets[i] for i in members]), bounds, COORDINATES)
-        orders = [np.argsort(row, kind="stable") for row in values]
-        by_size[size] = [(row[o], np.array(members)[o]) for row, o in zip(values, orders, strict=True)]
+        keys = _keys(values).ravel()
+        order = np.argsort(keys)
+        by_size[size] = (keys[order], np.tile(members, COORDINATES)[order])
     return _Items([r.item_id for r in rows], sets, by_size)
 
 
-def _met(windows: np.ndarray, items: list[tuple[np.ndarray, np.ndarray]]) -> set[tuple[int, int]]:
-    """(window, item) pairs that share a MinHash coordinate."""
-    found = set()
-    for row, (values, members) in zip(windows, items, strict=True):
-        first, last = np.searchsorted(values, row, "left"), np.searchsorted(values, row, "right")
-        for window in np.flatnonzero(last > first):
-            found.update((int(window), int(m)) for m in members[first[window]:last[window]])
-    return found
+def _keys(minima: np.ndarray) -> np.ndarray:
+    """Tell equal values of different coordinates (rows) apart."""
+    return (np.arange(len(minima), dtype=np.uint64)[:, None] << np.uint64(32)) | minima
+
+
+class _Index:
+    """Looks up the items of one size partition by their MinHash keys."""
+
+    def __init__(self, keys: np.ndarray, members: np.ndarray) -> None:
+        self.keys, self.members = keys, members
+        self.shift = np.uint64(64 - min(26, max(12, int(len(keys) * 16).bit_length())))
+        self.known = np.zeros(1 << (64 - int(self.shift)), dtype=bool)
+        self.known[self._slot(keys)] = True
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+
+    def met(self, windows: np.ndarray) -> set[int]:
+        """Items that share a MinHash coordinate with any window (column)."""
+        keys = _keys(windows).ravel()
+        keys = keys[self.known[self._slot(keys)]]
+        if not len(keys):
+            return set()
+        first, last = np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right")
+        return {int(m) for a, b in zip(first, last, strict=True) for m in self.members[a:b]}
 
 
 def _search(items: _Items, least: float):
     short = {items.sets[i].tobytes(): i for i in range(len(items.sets)) if len(items.sets[i]) == 1}
 
-    def one_text(words: np.ndarray) -> dict[int, float]:
+    def one_text(words: np.ndarray, indexes: dict[int, _Index]) -> dict[int, float]:
         runs = sequence_hashes(words, WORDS_PER_SHINGLE)
         if not len(runs):
             whole = sequence_hashes(words, len(words)).tobytes() if len(words) else b""
@@ -79,9 +97,9 @@ def _search(items: _Items, least: float):
         candidates, size = set(), SMALLEST
         minima = circulant_minima(runs, np.arange(0, len(runs), size), COORDINATES)
         while size <= max(items.by_size, default=0):
-            if size in items.by_size:
+            if size in indexes:
                 windows = np.minimum(minima, np.append(minima[:, 1:], minima[:, -1:], axis=1))
-                candidates.update(i for _, i in _met(windows, items.by_size[size]))
+                candidates |= indexes[size].met(windows)
             if minima.shape[1] % 2:
                 minima = np.append(minima, minima[:, -1:], axis=1)
             minima = np.minimum(minima[:, ::2], minima[:, 1::2])
@@ -93,12 +111,13 @@ def _search(items: _Items, least: float):
         return {i: share for i, share in shares.items() if share >= least}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexes = {size: _Index(*found) for size, found in items.by_size.items()}
         for batch in batches:
             words, bounds = word_hashes(batch.column("text"), plain=True)
             rows = [
                 (doc, items.ids[i], share)
                 for doc, start, end in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:], strict=True)
-                for i, share in sorted(one_text(words[start:end]).items())
+                for i, share in sorted(one_text(words[start:end], indexes).items())
             ]
             columns = list(zip(*rows, strict=True)) or [(), (), ()]
             types = (pa.int64(), pa.int64(), pa.float64())

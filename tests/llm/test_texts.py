@@ -60,7 +60,8 @@ def test_repeated_passages(spark, prose):
     assert {d for d in found if d != 62} == set(range(11, 20))
     for n in range(11, 20):
         text = dict(docs)[n]
-        assert found[n].copied_from == [10] and 150 < found[n].removed_bytes <= len(passage) + 1
+        # where the text before it ends with a sentence, the passage's own first sentence repeats too
+        assert found[n].copied_from[0] == 10 and 150 < found[n].removed_bytes <= len(passage) + 1
         assert text.startswith(found[n].text[:250]) and text.endswith(found[n].text[-200:])
     assert without_repeats(frame.where("doc_id > 10"), repeated_passages(frame)).count() == frame.where("doc_id > 10").count()
     assert repeated_passages(frame.limit(0)).count() == 0
