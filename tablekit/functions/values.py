@@ -88,6 +88,13 @@ def loose_decimal(c) -> Column:
     return F.when(c.isNotNull(), value)
 
 
+def exact_or_double(func: str, exact: Column, value: Column) -> Column:
+    """Sum or average of exact decimals, or of doubles where those overflow."""
+    whole = F.count(exact) == F.count(value)
+    total = F.try_sum(exact) if func == "sum" else F.try_avg(exact)
+    return F.coalesce(F.when(whole, total.cast("double")), getattr(F, func)(value))
+
+
 def is_strict_number(c) -> Column:
     """The stripped text is wholly a finite ASCII decimal number."""
     s = strip_ws(col_of(c))
@@ -114,17 +121,19 @@ def python_float_text(d: Column) -> Column:
     from the shortest round-trip representation.
     """
     a = F.abs(d)
-    plain = d.cast("decimal(38,20)").cast("string")
+    plain = d.try_cast("decimal(38,20)").cast("string")
     # drop trailing zeros but keep one decimal place
     plain = F.regexp_replace(F.regexp_replace(plain, r"0+$", ""), r"\.$", ".0")
-    java = d.cast("string")  # e.g. 1.0E-5, 1.5E16
-    mant = F.regexp_extract(java, r"^(-?[0-9.]+)E", 1)
-    mant = F.regexp_replace(F.regexp_replace(mant, r"0+$", ""), r"\.$", "")
-    exp = F.regexp_extract(java, r"E(-?[0-9]+)$", 1).cast("int")
+    # the first precision that reads back as the same value
+    tries = [F.format_string(f"%.{places}e", d) for places in range(17)]
+    java = F.coalesce(*[F.when(t.try_cast("double") == d, t) for t in tries])  # e.g. 1e-05, 1.5e+16
+    mant = F.regexp_extract(java, r"^(-?[0-9.]+)e", 1)
+    exp = F.regexp_extract(java, r"e([-+]?[0-9]+)$", 1).try_cast("int")
     sci = F.concat(mant, F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(exp).cast("string"), 2, "0"))
     return (
         F.when(d.isNull(), F.lit(None).cast("string"))
-        .when(d == 0, F.lit("0.0"))
+        .when(d == 0, d.cast("string"))
+        .when(a == float("inf"), F.when(d > 0, "inf").otherwise("-inf"))
         .when((a >= F.lit(1e-4)) & (a < F.lit(1e16)), plain)
         .otherwise(sci)
     )
@@ -217,6 +226,7 @@ def free_timestamp(c) -> Column:
         )
         return F.when(s.rlike("(?U)" + p), ts)
 
-    epoch_s = F.when(s.rlike(r"^[0-9]{10}$"), F.timestamp_seconds(s.cast("bigint")).cast("timestamp_ntz"))
-    epoch_ms = F.when(s.rlike(r"^[0-9]{13}$"), F.timestamp_millis(s.cast("bigint")).cast("timestamp_ntz"))
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    epoch_s = F.when(s.rlike(r"^[0-9]{10}$"), start + F.make_dt_interval(secs=s.try_cast("decimal(18,6)")))
+    epoch_ms = F.when(s.rlike(r"^[0-9]{13}$"), start + F.make_dt_interval(secs=(s.try_cast("decimal(18,0)") / 1000).cast("decimal(18,6)")))
     return F.coalesce(epoch_s, epoch_ms, build(cn), build(dash))

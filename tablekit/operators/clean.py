@@ -257,7 +257,7 @@ def typed_ledger(df: DataFrame) -> DataFrame:
     cleaning date formats; ``currency_code`` is stripped and upper-cased.
     Raw columns stay.
     """
-    amount = F.when(is_strict_number("amount"), F.round(strip_ws("amount").try_cast("decimal(38,6)"), 2).try_cast("decimal(20,2)"))
+    amount = F.when(is_strict_number("amount"), strip_ws("amount").try_cast("decimal(20,2)"))
     qty = strip_ws("quantity")
     currency = F.upper(strip_ws("currency"))
     return df.select(

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.sequence import with_position
-from ..functions.values import is_empty, loose_decimal, loose_number
+from ..functions.values import exact_or_double, is_empty, loose_decimal, loose_number
 
 AGGREGATES = ("sum", "count", "avg", "min", "max")
-# Upper bound on the distinct column-field values turned into columns.
+# Upper bound on the distinct values that the grid form turns into columns.
 MAX_PIVOT_VALUES = 10_000
 
 
@@ -27,13 +27,14 @@ def _value(df: DataFrame, column: str) -> Column:
 
 def _aggregate(func: str, value: Column, exact: Column | None = None) -> Column:
     """``func`` over ``value``; sums and averages use ``exact`` (a decimal
-    form of the value) when given, so they do not depend on the partitioning."""
+    form of the value) when given, so they do not depend on the partitioning.
+    Where a value or the total is too large for it, doubles are summed."""
     if func not in AGGREGATES:
         raise ValueError(f"aggregate must be one of {AGGREGATES}")
     if func == "count":
         return F.count(F.lit(1))
     if func in ("sum", "avg") and exact is not None:
-        return getattr(F, func)(exact).cast("double")
+        return exact_or_double(func, exact, value)
     return getattr(F, func)(value)
 
 
@@ -43,7 +44,7 @@ def _exact(df: DataFrame, column: str) -> Column | None:
     if dtype == "string":
         return loose_decimal(c)
     if dtype in ("double", "float"):
-        return c.cast("decimal(30,6)")
+        return c.try_cast("decimal(30,6)")
     return None
 
 
@@ -76,25 +77,21 @@ def pivot_values(df: DataFrame, column: str, limit: int = MAX_PIVOT_VALUES) -> l
 def crosstab(df: DataFrame, row_field: str, col_field: str, value_field: str | None, func: str = "sum", value_name: str | None = None) -> DataFrame:
     """Long-form cross table: one row per (row key, column key), zero-filled.
 
-    The grid comes from a pivot (one row per row key, one cell per column
-    value) unpivoted back, so no pairs are generated by a join.
+    Column keys stay values, so any number of them and any text works. The
+    zeros are rows of their own, one per row key and column key, that the last
+    aggregation merges with the cells that exist.
     """
     value_name = value_name or ("count" if func == "count" else f"{func}_{value_field}")
     keyed = df.filter(~is_empty(row_field))
-    values = pivot_values(df, col_field)
     value = _value(df, value_field) if value_field else F.lit(1)
     agg = _aggregate(func, value, _exact(df, value_field) if value_field else None)
-    if not values:
-        return keyed.select(F.col(f"`{row_field}`").alias(row_field)).distinct().select(
-            row_field, F.lit(None).cast("string").alias(col_field), F.lit(0).alias(value_name)
-        ).limit(0)
-    wide = keyed.groupBy(F.col(f"`{row_field}`").alias(row_field)).pivot(col_field, values).agg(agg)
-    stack = F.inline(
-        F.array(*[F.struct(F.lit(v).alias(col_field), F.col(f"`{v}`").alias(value_name)) for v in values])
-    )
-    long = wide.select(F.col(f"`{row_field}`").alias(row_field), stack)
+    row, column = F.col(f"`{row_field}`").alias("r"), F.col(f"`{col_field}`").alias("c")
     out_type = "bigint" if func == "count" else "double"
-    return long.withColumn(value_name, F.coalesce(F.col(value_name).cast(out_type), F.lit(0).cast(out_type)))
+    cells = keyed.filter(~is_empty(col_field)).groupBy(row, column).agg(agg.cast(out_type).alias("v"))
+    values = df.filter(~is_empty(col_field)).agg(F.collect_set(column)).scalar()
+    zeros = keyed.select(row).distinct().select("r", F.explode(values).alias("c"), F.lit(None).cast(out_type).alias("v"))
+    filled = cells.union(zeros).groupBy("r", "c").agg(F.coalesce(F.max("v"), F.lit(0).cast(out_type)).alias("v"))
+    return filled.select(F.col("r").alias(row_field), F.col("c").alias(col_field), F.col("v").alias(value_name))
 
 
 def crosstab_wide(df: DataFrame, row_field: str, col_field: str, value_field: str | None, func: str = "sum") -> DataFrame:

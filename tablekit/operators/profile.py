@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.values import (
+    exact_or_double,
     has_date_shape,
     is_empty,
     is_strict_number,
@@ -60,8 +61,8 @@ def table_stats(df: DataFrame) -> DataFrame:
         d = F.when(p.isNotNull(), F.when(p == "", F.lit(0).cast("decimal(38,10)")).otherwise(p.try_cast("decimal(38,10)")))
         aggs += [
             F.count(p).alias(f"{i}__non_empty"),
-            F.round(F.sum(d), 2).cast("double").alias(f"{i}__sum"),
-            F.round(F.avg(d), 2).cast("double").alias(f"{i}__avg"),
+            F.round(exact_or_double("sum", d, v), 2).alias(f"{i}__sum"),
+            F.round(exact_or_double("avg", d, v), 2).alias(f"{i}__avg"),
             F.round(F.min(v), 2).alias(f"{i}__min"),
             F.round(F.max(v), 2).alias(f"{i}__max"),
         ]

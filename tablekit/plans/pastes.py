@@ -102,7 +102,8 @@ def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     erp = read_table(spark, tables_dir, "erp_export").select("row_id", "order_date")
     ts = free_timestamp(F.col("order_date"))
     parsed = erp.select("row_id", ts.alias("ts"))
-    epoch = F.unix_seconds(F.col("ts").cast("timestamp"))
+    seconds = F.hour("ts") * 3600 + F.minute("ts") * 60 + F.second("ts")
+    epoch = F.unix_date(F.col("ts").cast("date")).cast("long") * 86400 + seconds
     return parsed.select(
         "row_id",
         F.date_format("ts", "yyyy-MM-dd").alias("iso"),

@@ -49,7 +49,10 @@ def strict_number_sql(column: str, sql_type: str = "DOUBLE") -> str:
 # Totals are summed as exact decimals, so they do not depend on the partitioning.
 TOP10_CUSTOMERS_SQL = f"""
 WITH totals AS (
-  SELECT customer, CAST(SUM({strict_number_sql('amount', 'DECIMAL(38,10)')}) AS DOUBLE) AS total
+  SELECT customer,
+         CASE WHEN count({strict_number_sql('amount', 'DECIMAL(38,10)')}) = count({strict_number_sql('amount')})
+              THEN coalesce(CAST(try_sum({strict_number_sql('amount', 'DECIMAL(38,10)')}) AS DOUBLE), SUM({strict_number_sql('amount')}))
+              ELSE SUM({strict_number_sql('amount')}) END AS total
   FROM order_sheet
   GROUP BY customer
 )

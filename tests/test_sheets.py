@@ -21,8 +21,9 @@ def _names(header):
     base = [_name(h) or f"Column_{i + 1}" for i, h in enumerate(header)]
     out = []
     for i, n in enumerate(base):
-        k = sum(1 for m in base[:i] if m.lower() == n.lower())
-        out.append(f"{n}_{k + 1}" if k else n)
+        taken = {m.lower() for m in out}
+        free = (f"{n}_{k}" for k in range(2, i + 3) if f"{n}_{k}".lower() not in taken)
+        out.append(next(free) if n.lower() in taken else n)
     return out
 
 
