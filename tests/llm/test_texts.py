@@ -65,6 +65,8 @@ def test_repeated_passages(spark, prose):
         assert text.startswith(found[n].text[:250]) and text.endswith(found[n].text[-200:])
     assert without_repeats(frame.where("doc_id > 10"), repeated_passages(frame)).count() == frame.where("doc_id > 10").count()
     assert repeated_passages(frame.limit(0)).count() == 0
+    frequent, rare = (sorted(repeated_passages(frame, frequent=n).collect()) for n in (10**9, 1))
+    assert frequent == rare == sorted(repeated_passages(frame, frequent=20).collect())
 
 
 @pytest.mark.parametrize("text, names", [
