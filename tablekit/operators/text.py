@@ -9,12 +9,11 @@ and array expressions.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.sequence import number_within
 from ..functions.values import strip_ws
 
 LINE_BREAK = "\r?\n"
@@ -24,6 +23,33 @@ def lines_of(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), LINE_BREAK, -1)
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def first_copies(values: Column) -> Column:
+    """Distinct elements of an array in order of first appearance.
+
+    An array of structs: ``pos`` (0-based first place), ``value``, ``count``.
+    Equal elements meet by sorting, so the work stays near linear in the
+    length of the array.
+    """
+    tagged = F.sort_array(F.transform(values, lambda v, i: F.struct(v.alias("value"), i.alias("pos"))))
+
+    def starts(s: Column) -> Column:
+        new = lambda x, i: (i == 0) | (F.get(s, i - 1)["value"] != x["value"])
+        return F.array_compact(F.transform(s, lambda x, i: F.when(
+            new(x, i), F.struct(x["pos"].alias("pos"), x["value"].alias("value"), i.alias("at")))))
+
+    def counted(s: Column, runs: Column) -> Column:
+        return F.sort_array(F.transform(runs, lambda r, i: F.struct(
+            r["pos"].alias("pos"), r["value"].alias("value"),
+            (F.coalesce(F.get(runs, i + 1)["at"], F.size(s)) - r["at"]).cast("long").alias("count"))))
+
+    return _bound(tagged, lambda s: _bound(starts(s), lambda runs: counted(s, runs)))
+
+
 def exploded_lines(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     """One row per (key, line_no) with the raw and trimmed line (line_no from 1)."""
     return df.select(key, F.posexplode(lines_of(F.col(text))).alias("__i", "raw")).select(
@@ -54,8 +80,7 @@ def dedupe_lines(
     if drop_empty:
         kept = F.filter(kept, lambda s: s != "")
     if dedup and ignore_case:
-        lowered = F.transform(kept, F.lower)
-        kept = F.filter(kept, lambda s, i: F.array_position(lowered, F.lower(s)) == i + 1)
+        kept = _bound(kept, lambda k: F.transform(first_copies(F.transform(k, F.lower)), lambda c: F.get(k, c["pos"])))
     elif dedup:
         kept = F.array_distinct(kept)
     return F.struct(F.size(raw).cast("int").alias("before_count"), F.size(kept).cast("int").alias("after_count"), kept.alias("lines"))
@@ -170,40 +195,34 @@ def entities(df: DataFrame, key: str, text: str = "text", types: Sequence[str] =
         for t in types
     ])
     per_type = df.select(key, F.inline(found))
-    matches = per_type.select(key, "type", F.posexplode("m").alias("pos", "value"))
-    grouped = matches.groupBy(key, "type", "value").agg(F.min("pos").alias("first"), F.count(F.lit(1)).alias("count"))
-    return number_within(grouped, [key, "type"], [F.col("first").asc()], "seq").select(key, "type", "value", "seq", "count")
-
-
-def sorted_lines(df: DataFrame, key: str, order: Sequence[Column], text: str = "text") -> DataFrame:
-    """Trimmed non-empty lines per text, numbered by ``order`` within the text.
-
-    ``order`` may use ``line`` and ``line_no`` (the original place).
-    """
-    lines = exploded_lines(df, key, text).filter(F.col("line") != "")
-    return number_within(lines, [key], list(order), "position").select(key, "position", "line")
+    return per_type.select(key, "type", F.posexplode(first_copies(F.col("m"))).alias("at", "c")).select(
+        key, "type", F.col("c.value").alias("value"), (F.col("at") + 1).cast("int").alias("seq"), F.col("c.count").alias("count")
+    )
 
 
 # Sort keys of the line sorter: Chinese pinyin and stroke order come from
 # the CLDR collations of Spark (ICU), length counts code points.
 LINE_SORT_KEYS = {
-    "pinyin": lambda: F.collate("line", "zh"),
-    "stroke": lambda: F.collate("line", "zh_Hant"),
-    "length": lambda: F.length("line"),
+    "pinyin": lambda line: F.collate(line, "zh"),
+    "stroke": lambda line: F.collate(line, "zh_Hant"),
+    "length": F.length,
 }
 
 
 def sort_lines(df: DataFrame, key: str, by: str = "pinyin", descending: bool = False, text: str = "text") -> DataFrame:
-    """Trimmed non-empty lines of each text in a stable sort.
+    """Trimmed non-empty lines of each text in a stable sort, one row per line.
 
     ``by`` is ``pinyin``, ``stroke``, ``length`` or ``original``. Descending
     reverses the ascending result, ties included (so among equal keys the
-    later line comes first); ``original`` order is never reversed.
+    later line comes first); ``original`` order is never reversed. Each text
+    is sorted inside its own row.
     """
-    if by == "original":
-        return sorted_lines(df, key, [F.col("line_no").asc()], text)
-    if by not in LINE_SORT_KEYS:
-        raise ValueError(f"unknown sort key {by}")
-    sort_key = LINE_SORT_KEYS[by]()
-    order = [sort_key.desc(), F.col("line_no").desc()] if descending else [sort_key.asc(), F.col("line_no").asc()]
-    return sorted_lines(df, key, order, text)
+    lines = F.filter(F.transform(lines_of(F.col(text)), strip_ws), lambda s: s != "")
+    if by != "original":
+        if by not in LINE_SORT_KEYS:
+            raise ValueError(f"unknown sort key {by}")
+        ranked = F.transform(lines, lambda s, i: F.struct(LINE_SORT_KEYS[by](s).alias("rank"), i.alias("at"), s.alias("line")))
+        lines = F.transform(F.sort_array(ranked, asc=not descending), lambda r: r["line"])
+    return df.select(key, F.posexplode(lines).alias("at", "line")).select(
+        key, (F.col("at") + 1).cast("int").alias("position"), "line"
+    )

@@ -84,19 +84,24 @@ def _check_columns(df: DataFrame, rules: Sequence[Rule]) -> None:
             raise ValueError(f"rule names unknown column {r.column}")
 
 
-def violations(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per failing (row, rule): rule number, column, raw value, reason."""
+def failures(df: DataFrame, rules: Sequence[Rule]) -> Column:
+    """A row's failing rules, in order: rule number, column, raw value, type, reason and message."""
     _check_columns(df, rules)
-    structs = []
+    messages = F.create_map(*[x for k, v in MESSAGES.items() for x in (F.lit(k), F.lit(v))])
+    found = []
     for i, r in enumerate(rules, start=1):
         reason = failure(r)
-        structs.append(F.when(reason.isNotNull(), F.struct(
+        found.append(F.when(reason.isNotNull(), F.struct(
             F.lit(i).alias("rule_no"), F.lit(r.column).alias("column_name"), F.col(f"`{r.column}`").cast("string").alias("value"),
             F.lit(r.rule_type).alias("rule_type"), reason.alias("reason"),
+            F.concat(F.lit(f"{r.column}: "), F.element_at(messages, reason)).alias("message"),
         )))
-    out = df.select(ROW_ID, F.inline(F.array_compact(F.array(*structs))))
-    msg = F.create_map(*[x for k, v in MESSAGES.items() for x in (F.lit(k), F.lit(v))])
-    return out.withColumn("message", F.concat(F.col("column_name"), F.lit(": "), F.element_at(msg, F.col("reason"))))
+    return F.array_compact(F.array(*found))
+
+
+def violations(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row per failing (row, rule), as :func:`failures` describes it."""
+    return df.select(ROW_ID, F.inline(failures(df, rules)))
 
 
 def row_verdicts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:

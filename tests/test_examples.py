@@ -12,50 +12,48 @@ from tablekit.operators.validate import Rule
 
 
 @pytest.fixture()
-def people(spark):
+def wells(spark):
     return spark.createDataFrame(
-        [(1, "Alice", "30", "alice@example.com"), (2, "Bob", "25", "bob@test.com"), (3, "Charlie", "35", "")],
-        "row_id bigint, name string, age string, email string",
+        [(4, "Nordhang", "118.5", None), (7, "Alte Mühle", "", "trocken"), (9, "Süd 2", "n/a", "")],
+        "row_id bigint, well string, depth string, note string",
     )
 
 
-def test_headers_and_first_page(people):
-    assert browse.user_columns(people) == ["name", "age", "email"]
-    page, total = browse.browse(people, page=1, page_size=10)
-    assert total == 3 and page.count() == 3
+def test_first_page_and_user_columns(wells):
+    assert browse.user_columns(wells) == ["well", "depth", "note"]
+    page, total = browse.browse(wells, page=2, page_size=2)
+    assert total == 3 and [r.row_id for r in page.collect()] == [9]
 
 
-def test_schema_edits(people):
-    assert "phone" in schema_edit.add_column(people, "phone", "N/A").columns
-    assert "email" not in schema_edit.drop_column(people, "email").columns
-    renamed = schema_edit.rename_column(people, "name", "full_name")
-    assert "full_name" in renamed.columns and "name" not in renamed.columns
-    with pytest.raises(ValueError):
-        schema_edit.drop_column(people, "missing")
-    with pytest.raises(ValueError):
-        schema_edit.rename_column(people, "name", "AGE")
+def test_schema_edits(wells):
+    added = schema_edit.add_column(wells, " `state` ", "offen")
+    assert added.columns[-1] == "state" and {r.state for r in added.collect()} == {"offen"}
+    assert schema_edit.drop_column(wells, "depth").columns == ["row_id", "well", "note"]
+    assert schema_edit.rename_column(wells, "depth", "depth_m").columns == ["row_id", "well", "depth_m", "note"]
+    for edit in (lambda: schema_edit.add_column(wells, "Note"), lambda: schema_edit.add_column(wells, " '' "),
+                 lambda: schema_edit.drop_column(wells, "width"), lambda: schema_edit.rename_column(wells, "depth", "WELL")):
+        with pytest.raises(ValueError):
+            edit()
 
 
-def test_compare_example(spark):
-    schema = "row_id bigint, `订单编号` string, `期望申报日期` string, `状态` string"
-    a = spark.createDataFrame([(1, "O001", "2026-06-01", "待审核"), (2, "O002", "2026-06-02", "待审核")], schema)
-    b = spark.createDataFrame([(1, "O001", "2026-06-03", "已审核"), (2, "O003", "2026-06-04", "新增")], schema)
-    joined = diff.compare_join(a, b, "订单编号", ["期望申报日期"])
+def test_compare_counts_rows_and_cells(spark):
+    schema = "row_id bigint, part string, colour string, stock string"
+    a = spark.createDataFrame([(1, "B-17", "rot", "4"), (2, "B-18", "blau", "9"), (3, "B-20", "weiß", "1")], schema)
+    b = spark.createDataFrame([(1, "B-31", "grau", "2"), (2, "B-18", "gelb", "8"), (3, "B-17", "rot", "5")], schema)
+    joined = diff.compare_join(a, b, "part", ["colour", "stock"])
     s = diff.compare_summary(joined).first()
-    assert (s.only_a, s.only_b, s.both, s.changed, s.changed_cells) == (1, 1, 1, 1, 1)
-    cells = [tuple(r) for r in diff.compare_cells(joined, "订单编号").collect()]
-    assert cells == [("O001", "期望申报日期", "2026-06-01", "2026-06-03")]
+    assert (s.only_a, s.only_b, s.both, s.changed, s.changed_cells) == (1, 1, 2, 2, 3)
+    cells = sorted(tuple(r) for r in diff.compare_cells(joined, "part").collect())
+    assert cells == [("B-17", "stock", "4", "5"), ("B-18", "colour", "blau", "gelb"), ("B-18", "stock", "9", "8")]
 
 
-def test_sanitize_and_unique_names(spark):
-    raw = ['"hello"', "'hello'", '`"hello"`', "hello\x00world", "", "个", "个", "", "个"]
+def test_header_names_stay_distinct(spark):
+    raw = ["Total", ' "total"', "total_2", "unit\x07price", "  ", "`", "Preis", "preis"]
     df = spark.createDataFrame([(raw,)], "h array<string>")
     names = df.select(schema_edit.unique_names(F.transform("h", schema_edit.sanitize_name)).alias("n")).first().n
-    assert names[:3] == ["hello", "hello_2", "hello_3"]
-    assert names[3] == "helloworld"
-    assert names[4:] == ["Column_5", "个", "个_2", "Column_8", "个_3"]
-    tn = spark.createDataFrame([("Sheet 1",), ("data-2024",), ("data",)], "n string")
-    assert [r[0] for r in tn.select(schema_edit.sanitize_table_name(F.col("n"))).collect()] == ["Sheet_1", "data_2024", "data"]
+    assert names == ["Total", "total_2", "total_2_2", "unitprice", "Column_5", "Column_6", "Preis", "preis_2"]
+    tables = spark.createDataFrame([("Kasse 3",), ("plan-b",)], "n string")
+    assert [r[0] for r in tables.select(schema_edit.sanitize_table_name(F.col("n"))).collect()] == ["Kasse_3", "plan_b"]
 
 
 def test_like_wildcards_and_text_sort(spark):
@@ -177,12 +175,12 @@ def test_value_readers(spark):
     assert d == dt.date(2024, 3, 5)
 
 
-def test_read_only_sql(spark, people):
-    out = sql.run_select(spark, "WITH t AS (SELECT * FROM p) SELECT count(*) AS n FROM t", {"p": people})
+def test_read_only_sql(spark, wells):
+    out = sql.run_select(spark, "WITH t AS (SELECT * FROM p) SELECT count(*) AS n FROM t", {"p": wells})
     assert out.first().n == 3
     for bad in ["DROP TABLE p", "INSERT INTO p VALUES (1, 'a', 'b', 'c')", "SELECT 1; SELECT 2", "CREATE TABLE z AS SELECT 1"]:
         with pytest.raises(sql.NotAQuery):
-            sql.run_select(spark, bad, {"p": people})
+            sql.run_select(spark, bad, {"p": wells})
 
 
 def test_dedup_preview_and_row_ids(spark):
