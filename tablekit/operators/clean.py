@@ -225,6 +225,21 @@ def apply_change(df: DataFrame, change: DataFrame, column: str) -> DataFrame:
 AFFECTED = ("converted", "changed", "filled", "removed")
 
 
+def preview_counts(change: DataFrame) -> DataFrame:
+    """One row: how many rows a change table affects, fails on, and holds."""
+    return change.agg(
+        F.count_if(F.col("status").isin(*AFFECTED)).alias("affected_count"),
+        F.count_if(F.col("status") == "failed").alias("failed_count"),
+        F.count(F.lit(1)).alias("total_rows"),
+    )
+
+
+def preview_samples(change: DataFrame, samples: int = 5) -> DataFrame:
+    """The first affected rows of a change table, numbered, smallest ``row_id`` first."""
+    top = change.filter(F.col("status").isin(*AFFECTED)).orderBy(ROW_ID).limit(samples)
+    return top.select(F.row_number().over(Window.orderBy(ROW_ID)).cast("int").alias("sample_no"), ROW_ID, "before", "after")
+
+
 def preview(change: DataFrame, samples: int = 5) -> DataFrame:
     """Dry run of a change table: counts and the first affected rows.
 
@@ -232,21 +247,8 @@ def preview(change: DataFrame, samples: int = 5) -> DataFrame:
     with ``affected_count``, ``failed_count`` and ``total_rows`` repeated; the
     table itself is not touched.
     """
-    counts = change.agg(
-        F.count_if(F.col("status").isin(*AFFECTED)).alias("affected_count"),
-        F.count_if(F.col("status") == "failed").alias("failed_count"),
-        F.count(F.lit(1)).alias("total_rows"),
-    ).first()
-    top = change.filter(F.col("status").isin(*AFFECTED)).orderBy(ROW_ID).limit(samples)
-    return top.select(
-        F.row_number().over(Window.orderBy(ROW_ID)).cast("int").alias("sample_no"),
-        ROW_ID,
-        "before",
-        "after",
-        F.lit(counts.affected_count).cast("long").alias("affected_count"),
-        F.lit(counts.failed_count).cast("long").alias("failed_count"),
-        F.lit(counts.total_rows).cast("long").alias("total_rows"),
-    )
+    counts = preview_counts(change).first()
+    return preview_samples(change, samples).select("*", *[F.lit(n).cast("long").alias(c) for c, n in counts.asDict().items()])
 
 
 def typed_ledger(df: DataFrame) -> DataFrame:

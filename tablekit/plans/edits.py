@@ -60,12 +60,10 @@ def delete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_table(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Store the ledger, take its snapshot twice (the second replaces the first)."""
+    """Save a full copy of the ledger; it replaces an earlier one in the same store."""
     ledger, _ = _inputs(spark, tables_dir)
     store = TableStore(spark, store_root or job_dir(spark, "table_store"))
-    store.write(LEDGER, ledger)
-    store.snapshot(LEDGER)
-    return store.snapshot(LEDGER)
+    return store.snapshot_of(LEDGER, ledger)
 
 
 def restore_table(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

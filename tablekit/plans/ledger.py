@@ -6,11 +6,14 @@ parameters are the ones a user of the workbench would pick for that screen.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import browse, clean, pivot, profile, schema_edit
-from ..session import read_table
+from ..session import job_dir, read_table
+from ..sources.store import TableStore
 
 LEDGER = "order_sheet"
 
@@ -127,6 +130,56 @@ def deduplicate_full_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dedup_report(df, kept, ["row_id"]).drop("remaining")
 
 
+def add_column(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """The ledger with a column 'reviewed' holding 否, written to the table store."""
+    store = TableStore(spark, store_root or job_dir(spark, "table_store"))
+    return store.write(LEDGER, schema_edit.add_column(_ledger(spark, tables_dir), ' "reviewed" ', "否"))
+
+
+def preview_split(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dry run of splitting remarks on ',': every row that would split, with totals.
+
+    The five first of them are also written as samples.
+    """
+    df = _ledger(spark, tables_dir).select("row_id", F.col("remark").alias("before"))
+    parts = clean.split_parts("before")
+    would_split = F.coalesce(F.contains("before", F.lit(",")), F.lit(False))
+    totals = df.agg(
+        F.count_if(would_split).alias("affected_count"),
+        F.max(F.when(would_split, F.size(parts))).alias("new_columns"),
+        F.count(F.lit(1)).alias("total_rows"),
+    ).first()
+    rows = df.where(would_split).select(
+        "row_id", "before", F.array_join(parts, " | ").alias("after"),
+        F.lit(totals.affected_count).cast("long").alias("affected_count"),
+        F.lit(totals.new_columns).cast("int").alias("new_columns"),
+        F.lit(totals.total_rows).cast("long").alias("total_rows"),
+    )
+    rows.orderBy("row_id").limit(5).write.parquet(f"{out_dir or job_dir(spark, 'preview_split')}/samples")
+    return rows
+
+
+def preview_cleaning(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dry run of five cleaning steps, each on the ledger as it is: rows affected and failed.
+
+    Five samples of each step are written beside the counts.
+    """
+    df = _ledger(spark, tables_dir)
+    changes = {
+        "deduplicate": clean.deduplicate_change(df),
+        "fill_empty": clean.fill_empty(df, "region", "未知"),
+        "regex_replace": clean.regex_replace(df, "remark", r"\s*[,，;]+\s*", ", "),
+        "convert_number": clean.convert_number(df, "amount"),
+        "convert_string": clean.convert_string(df, "quantity"),
+    }
+    out_dir = out_dir or job_dir(spark, "preview_cleaning")
+    counts = []
+    for name, change in changes.items():
+        clean.preview_samples(change).write.parquet(f"{out_dir}/samples/operation={name}")
+        counts.append(clean.preview_counts(change).select(F.lit(name).alias("operation"), "*"))
+    return reduce(DataFrame.union, counts)
+
+
 def fill_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Empty regions filled with 未知."""
     change = clean.fill_empty(_ledger(spark, tables_dir), "region", "未知")

@@ -17,10 +17,19 @@ def _pastes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "text_pastes")
 
 
+def _deduped(spark: SparkSession, tables_dir: str, **options: bool) -> DataFrame:
+    found = _pastes(spark, tables_dir).select(KEY, text.dedupe_lines(F.col("text"), **options).alias("d"))
+    return found.select(KEY, "d.before_count", "d.after_count", "d.lines")
+
+
 def dedupe_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each paste's lines trimmed, without empty lines and later copies."""
-    d = text.dedupe_lines(F.col("text"))
-    return _pastes(spark, tables_dir).select(KEY, d["before_count"].alias("before_count"), d["after_count"].alias("after_count"), d["lines"].alias("lines"))
+    return _deduped(spark, tables_dir)
+
+
+def dedupe_lines_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each paste's lines without white space, empty lines and later copies in any letter case."""
+    return _deduped(spark, tables_dir, ignore_case=True, remove_inner_space=True)
 
 
 def dedupe_lines_global(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Each table lives under ``<root>/<name>/v<version>`` as Parquet, so a new
 version can be written while the previous one is being read. A snapshot is a
-full copy under ``<root>/_snapshot_<name>``; taking another replaces it, and
-restoring copies it back as a new version with its schema and row ids.
+full copy under ``<root>/_snapshot_<name>``; a newer one takes its place once
+it is complete, so a stop midway leaves the earlier one in use. Restoring
+copies it back as a new version with its schema and row ids.
 Listing uses the Hadoop file system of the path, so the same code serves
 local folders, HDFS and object stores.
 """
@@ -61,22 +62,28 @@ class TableStore:
         return self.spark.read.parquet(target)
 
     # -- snapshots ----------------------------------------------------------
-    def snapshot_path(self, name: str) -> str:
-        return f"{self.root}/{SNAPSHOT_PREFIX}{name}"
+    def _snapshots(self, name: str) -> list[int]:
+        """Numbers of the snapshots of ``name``, unfinished ones included."""
+        return sorted(int(c[1:]) for c in self._children(f"{self.root}/{SNAPSHOT_PREFIX}{name}") if c[:1] == "v" and c[1:].isdigit())
+
+    def snapshot_path(self, name: str) -> str | None:
+        """The latest complete snapshot, or None."""
+        paths = [f"{self.root}/{SNAPSHOT_PREFIX}{name}/v{n}" for n in reversed(self._snapshots(name))]
+        return next((p for p in paths if self._exists(f"{p}/_SUCCESS")), None)
 
     def snapshot(self, name: str) -> DataFrame:
         """Save a full copy of the current table, replacing the previous copy."""
-        self.read(name).write.mode("overwrite").parquet(self.snapshot_path(name))
-        return self.spark.read.parquet(self.snapshot_path(name))
+        return self.snapshot_of(name, self.read(name))
 
     def snapshot_of(self, name: str, df: DataFrame) -> DataFrame:
         """Save ``df`` as the snapshot of ``name`` (a table that lives elsewhere
         until its first edited version is written here)."""
-        df.write.mode("overwrite").parquet(self.snapshot_path(name))
-        return self.spark.read.parquet(self.snapshot_path(name))
+        target = f"{self.root}/{SNAPSHOT_PREFIX}{name}/v{max(self._snapshots(name), default=0) + 1}"
+        df.write.parquet(target)
+        return self.spark.read.parquet(target)
 
     def has_snapshot(self, name: str) -> bool:
-        return self._exists(self.snapshot_path(name) + "/_SUCCESS")
+        return self.snapshot_path(name) is not None
 
     def restore(self, name: str) -> DataFrame:
         """Make the snapshot the current table again (schema and row ids too)."""
