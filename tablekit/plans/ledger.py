@@ -60,7 +60,7 @@ def search_all_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ledger row with its place in the text order of amount."""
-    return browse.sort_rows(_ledger(spark, tables_dir), "amount").select("position", "row_id", "amount")
+    return browse.sort_rows(_ledger(spark, tables_dir).select("row_id", "amount"), "amount").select("position", "row_id", "amount")
 
 
 def paginate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
