@@ -69,6 +69,16 @@ def test_repeated_passages(spark, prose):
     assert frequent == rare == sorted(repeated_passages(frame, frequent=20).collect())
 
 
+@pytest.mark.parametrize("sizes", [(30, 5, 5), (5, 5, 30), (55,), (8, 8, 8)])
+def test_repeated_passage_goes_whole(spark, prose, sizes):
+    words = iter(prose(sum(sizes), 3).replace(".", "").split())
+    passage = " ".join(" ".join(next(words) for _ in range(n)) + "." for n in sizes)
+    docs = [(n, f"{prose(40, n)}. {passage} {prose(40, 50 + n)}.") for n in (1, 2)]
+    frame = spark.createDataFrame(docs, DOCS)
+    found = without_repeats(frame, repeated_passages(frame), how="inner").collect()
+    assert [(r.doc_id, r.text) for r in found] == [(2, docs[1][1].replace(passage + " ", ""))]
+
+
 @pytest.mark.parametrize("text, names", [
     ("Some prose.\nReleased under the MIT licence.\nMore.", set()), ("Some prose.\nRELEASED UNDER THE MIT LICENSE\nMore.", {"MIT"}),
     ("This work is licensed under the\nGNU General Public License, version 3.", {"GPL-3.0"}), (None, set()), ("", set()), ("all", set()),
