@@ -3,7 +3,9 @@
 Passages of a text (each line, each paragraph and the whole) are compared with
 licence templates. A passage's size bounds its best possible similarity, so
 only templates of a fitting size are looked at, and only passages that share
-enough bigrams with any template at all are compared exactly.
+enough bigrams with any template at all are compared exactly. A notice may also
+share its line with other words: windows of each template's length are laid on
+the bigrams that match it, and those with enough matches are compared too.
 """
 
 from __future__ import annotations
@@ -69,33 +71,72 @@ def _passages(data: np.ndarray, places: np.ndarray, starts: np.ndarray, bounds:
     return ranges[0], ranges[1], np.searchsorted(bounds, ranges[0], side="right") - 1
 
 
-def _scan(names: list[str], sets: list[np.ndarray], least: float):
+def _windows(hits: np.ndarray, length: int, need: float, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First words of the windows of ``length`` words that hold ``need`` matching bigrams, and their texts.
+
+    A window begins with a match, or ends with its text.
+    """
+    text = np.searchsorted(bounds, hits, side="right") - 1
+    begin = np.minimum(hits, bounds[text + 1] - length)
+    held = np.searchsorted(hits, begin + length - 1) - np.searchsorted(hits, begin)
+    fits = (begin >= bounds[text]) & (held >= need)
+    begin, first = np.unique(begin[fits], return_index=True)
+    return begin, text[fits][first]
+
+
+def _scan(names: list[str], sets: list[np.ndarray], lengths: list[int], least: float):
     sizes = np.array([len(s) for s in sets])
     known = np.unique(np.concatenate(sets))
+    holds = [np.isin(known, s) for s in sets]
+
+    def likest(own: np.ndarray) -> tuple[float, int]:
+        """The best similarity of a set of bigrams to any template, and that template."""
+        fits = np.minimum(sizes, len(own)) * 2 >= least * (sizes + len(own))
+        scores = {k: 2 * shared_count(sets[k], own) / (len(own) + sizes[k]) for k in np.flatnonzero(fits)}
+        k = max(scores, key=scores.get, default=-1)
+        return scores.get(k, 0.0), k
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, places = text_buffers(batch.column("text"))
             words, bounds, starts = located_words(batch.column("text"), plain=True)
             best: dict[tuple[int, str], tuple[float, int, int]] = {}
+
+            def keep(score: float, k: int, begin: int, end: int, text: int) -> None:
+                stop = starts[end] if end < bounds[text + 1] else places[text + 1]
+                best[text, names[k]] = (score, int(starts[begin] - places[text]), int(stop - places[text]))
+
             if len(words) > 1:
                 pairs = sequence_hashes(words, 2)
                 at = np.searchsorted(known, pairs)
                 at[at == len(known)] = 0
-                hits = np.concatenate([[0], np.cumsum(known[at] == pairs), [0]])
+                matches = known[at] == pairs
+                matches[bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(words))] - 1] = False  # pairs across two texts
+                hits = np.concatenate([[0], np.cumsum(matches), [0]])
                 hits[-1] = hits[-2]
                 begin, end, text = _passages(data, places, starts, bounds)
                 # Dice >= least needs least / (2 - least) of a passage's bigrams in the template
                 found = hits[np.maximum(end - 1, begin)] - hits[begin]
                 likely = (found >= 1) & (found >= np.minimum(end - begin - 1, sizes.min()) * least / (2 - least))
                 for b, e, t in zip(begin[likely], end[likely], text[likely], strict=True):
-                    own = bigrams(words[b:e])
-                    fits = (np.minimum(sizes, len(own)) * 2 >= least * (sizes + len(own)))
-                    scores = {k: 2 * shared_count(sets[k], own) / (len(own) + sizes[k]) for k in np.flatnonzero(fits)}
-                    k = max(scores, key=scores.get, default=None)
-                    if k is not None and scores[k] >= max(least, best.get((t, names[k]), (0,))[0]):
-                        stop = starts[e] if e < bounds[t + 1] else places[t + 1]
-                        best[t, names[k]] = (scores[k], int(starts[b] - places[t]), int(stop - places[t]))
+                    score, k = likest(bigrams(words[b:e]))
+                    if score >= max(least, best.get((t, names[k]), (0,))[0]):
+                        keep(score, k, b, e, t)
+                matched, windows = np.flatnonzero(matches), []
+                for k, length in enumerate(lengths):
+                    own_hits = matched[holds[k][at[matched]]]
+                    for b, t in zip(*_windows(own_hits, length, sizes[k] * least / (2 - least), bounds), strict=True):
+                        score, like = likest(bigrams(words[b:b + length]))
+                        if score >= least:
+                            windows.append((-score, -length, int(b), int(t), int(like)))
+                # where windows overlap, the best one says which licence it is
+                taken: dict[int, str] = {}
+                for score, length, b, t, k in sorted(windows):
+                    inside = range(b, b - length - 1)
+                    if all(taken.get(p, names[k]) == names[k] for p in inside):
+                        taken.update(dict.fromkeys(inside, names[k]))
+                        if -score > best.get((t, names[k]), (0,))[0]:
+                            keep(-score, k, b, b - length, t)
             docs = batch.column("doc_id").to_pylist()
             rows = [(docs[t], name, *found) for (t, name), found in sorted(best.items())]
             columns = list(zip(*rows, strict=True)) or [()] * 5
@@ -127,4 +168,5 @@ def licence_notices(
     schema = "doc_id long, licence string, dice double, start long, stop long"
     if not kept:
         return docs.sparkSession.createDataFrame([], schema)
-    return texts.mapInArrow(_scan([chosen[i][0] for i in kept], [sets[i] for i in kept], least), schema)
+    lengths = [int(bounds[i + 1] - bounds[i]) for i in kept]
+    return texts.mapInArrow(_scan([chosen[i][0] for i in kept], [sets[i] for i in kept], lengths, least), schema)

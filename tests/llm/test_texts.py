@@ -83,6 +83,8 @@ def test_repeated_passage_goes_whole(spark, prose, sizes):
     ("Some prose.\nReleased under the MIT licence.\nMore.", set()), ("Some prose.\nRELEASED UNDER THE MIT LICENSE\nMore.", {"MIT"}),
     ("This work is licensed under the\nGNU General Public License, version 3.", {"GPL-3.0"}), (None, set()), ("", set()), ("all", set()),
     ("All rights reserved.\n\nLicensed under CC BY-NC 4.0.", {"All rights reserved", "CC-BY-NC-4.0"}), ("rights of all reserved seats", set()),
+    ("Copyright 2024 Acme Inc. All rights reserved.", {"All rights reserved"}),
+    ("é code here. This work is licensed under the GNU General Public License, version 2. See the file, all rights reserved by us.", {"GPL-2.0", "All rights reserved"}),
 ])
 def test_licences(spark, text, names):
     found = licence_notices(spark.createDataFrame([(1, text), (None, text)], DOCS)).collect()
