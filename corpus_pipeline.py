@@ -2,7 +2,9 @@
 
 Every stage takes the documents that the one before it kept, is written as
 Parquet and read again, and works on whole texts. All but the last return the
-columns of the documents.
+columns of the documents. What a stage finds belongs to a row's id and text
+together, so rows without an id and different texts under one id are judged
+each by its own text.
 """
 
 from __future__ import annotations
@@ -19,30 +21,47 @@ from tablekit.llm.personal_data import personal_data, redact
 from tablekit.session import cut_lineage, read_table
 
 LEAST_SHARE = 0.35
+ROW = "_row"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add a key of each row's id and text; only rows that repeat both share one."""
+    text = F.col("text").cast("string")
+    return docs.withColumn(ROW, F.xxhash64(F.col("doc_id").isNull(), "doc_id", text.isNull(), text))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those whose words fit no language well enough to lead clearly."""
-    found = identify_languages(docs, fit_sample(docs))
+    rows = _keyed(docs)
+    found = identify_languages(rows, fit_sample(docs), id_col=ROW)
     kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE))
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    return rows.join(kept.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_semi").select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-equal ones."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near-equal ones, the one with the smallest id.
+
+    Of rows that repeat both id and text one stays.
+    """
+    rows = _keyed(docs)
+    groups = near_duplicates(rows, id_col=ROW).select(ROW, "component_id").distinct()
+    members = rows.select(ROW, "doc_id").distinct().join(groups, ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(F.col("first")[ROW].alias(ROW))
+    return rows.join(kept, ROW, "left_semi").dropDuplicates([ROW]).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = contaminated(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = _keyed(docs)
+    leaks = contaminated(rows, read_table(spark, sf_dir, "benchmark"), id_col=ROW).select(F.col("doc_id").alias(ROW)).distinct()
+    return rows.join(leaks, ROW, "left_anti").select(*docs.columns)
 
 
 def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind; n_chars follows the new text."""
-    clean = redact(docs, personal_data(docs))
+    rows = _keyed(docs)
+    clean = redact(rows, personal_data(rows, id_col=ROW), id_col=ROW)
     return clean.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
