@@ -21,6 +21,8 @@ from tablekit.llm.personal_data import personal_data, redact
 from tablekit.session import cut_lineage, read_table
 
 LEAST_SHARE = 0.35
+#: Least similarity of near-equal documents, and the bands by which such a pair meets with all but one chance in ten thousand.
+NEAR_PERCENT, NEAR_BANDS = 80, 24
 ROW = "_row"
 
 
@@ -44,7 +46,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Of rows that repeat both id and text one stays.
     """
     rows = _keyed(docs)
-    groups = near_duplicates(rows, id_col=ROW).select(ROW, "component_id").distinct()
+    groups = near_duplicates(rows, id_col=ROW, percent=NEAR_PERCENT, bands=NEAR_BANDS).select(ROW, "component_id").distinct()
     members = rows.select(ROW, "doc_id").distinct().join(groups, ROW)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
     kept = members.groupBy("component_id").agg(first.alias("first")).select(F.col("first")[ROW].alias(ROW))
