@@ -33,7 +33,7 @@ CERTAIN = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 PROPOSED = {
-    "secret": r"(?<![A-Za-z_])[A-Za-z_]{3,24} ?[=:] ?[\"']?[A-Za-z0-9+/_-]{16,256}+[\"']?",
+    "secret": r"(?<![A-Za-z_])[A-Za-z_]{3,}+ ?[=:] ?[\"']?[A-Za-z0-9+/_-]{16,}+[\"']?",
     "address": r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{2,64}+ ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,64}+(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,64}+)+",
     "local_phone": r"(?<![0-9.+-])\(?[0-9]{2,5}\)?[ ./-][0-9]{3,4}[ .-]?[0-9]{3,5}(?![0-9.-])",
     "number": r"(?<![0-9+.-])[0-9](?:[ -]?[0-9]){8,33}+(?![0-9])",

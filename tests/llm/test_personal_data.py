@@ -49,3 +49,11 @@ def test_redaction_and_odd_rows(spark):
     assert clean.columns == docs.columns
     assert {(r.doc_id, r.text, r.found) for r in clean.collect()} == {(1, "mail <email> now", "x"), *rows[1:]}
     assert personal_data(docs.limit(0)).count() == 0
+
+
+def test_long_secrets_go_whole(spark):
+    """Made-up credentials."""
+    name, value = "abcdefghijklmnopqrstuvwxyz_password", "k3Jx9" * 120
+    rows = [(1, f"set token={value} now"), (2, f"set {name}={value[:40]} now"), (3, "build: 1234-abcd-1234-abcd-x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.text for r in redact(docs, personal_data(docs)).where("doc_id < 3").collect()} == {"set <secret> now"}
