@@ -3,11 +3,12 @@
 Four kinds are certain once their checks pass: e-mail addresses, IPv4
 addresses, card numbers and international phone numbers. High-recall patterns
 propose further spans that may overlap: credentials, written-out addresses,
-local phone numbers and long numbers. Boosted trees judge them by their format
-and the words before them. They learn from the certain spans, from proposals
-that fail the certain kinds' checks, and from values that a credential's name
-introduces; each pattern gets the lowest threshold that keeps the wanted
-precision. Every step is a DataFrame or SQL expression.
+local phone numbers and long numbers. Some carry evidence: a credential's name,
+the form of a mail domain, or a word such as "phone" or "account" before them.
+Those are personal. Boosted trees judge the others by their format alone. They
+learn which formats the certain spans and those with evidence have; each
+pattern gets the lowest threshold that keeps the wanted precision. Every step is
+a DataFrame or SQL expression.
 """
 
 from __future__ import annotations
@@ -34,16 +35,17 @@ CERTAIN = {
 }
 PROPOSED = {
     "secret": r"(?<![A-Za-z_])[A-Za-z_]{3,}+ ?[=:] ?[\"']?[A-Za-z0-9+/_-]{16,}+[\"']?",
-    "address": r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{2,64}+ ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,64}+(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,64}+)+",
+    "address": r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{2,64}+ ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,64}+(?:(?:\.(?! )| \. ?| ?[(\[]dot[)\]] ?)[A-Za-z0-9-]{1,64}+)+",
     "local_phone": r"(?<![0-9.+-])\(?[0-9]{2,5}\)?[ ./-][0-9]{3,4}[ .-]?[0-9]{3,5}(?![0-9.-])",
     "number": r"(?<![0-9+.-])[0-9](?:[ -]?[0-9]){8,33}+(?![0-9])",
 }
 _KINDS = [*CERTAIN, *PROPOSED]
-_NAMES = [
-    "(?i)(?:phone|tel|mobile|call|fax)[^a-z]{0,4}$", "(?i)(?:card|account|iban|visa)[^a-z]{0,4}$",
-    "(?i)^(?:[a-z]+_)?(?:token|secret|password|passwd|pwd|api_?key|key|auth)(?:_[a-z]+)? ?[=:]",
-]
-FEATURES = ["generator", "digits", "letters", "breaks", "named", "touching"]
+_CREDENTIAL = "(?i)(?:token|secret|password|passwd|pwd|api_?key|(?:^|_)(?:key|auth))(?:_|$)"
+_BEFORE = {
+    "local_phone": "(?i)(?:phone|(?<![a-z])(?:tel|mobile|call|fax))(?: (?:number|no))?[^a-z]{0,4}$",
+    "number": "(?i)(?:(?<![a-z])(?:credit)?card|account|iban|visa)(?: (?:number|no))?[^a-z]{0,4}$",
+}
+FEATURES = ["generator", "digits", "letters", "breaks", "touching"]
 
 
 def _located(text: Column, pattern: str) -> Column:
@@ -86,19 +88,26 @@ def _passes(kind: str, value: Column) -> Column:
     }[kind]
 
 
+def _evidence(kind: str, value: Column, before: Column) -> Column:
+    """Whether a proposed span's name, ending or the words before it say that it is personal."""
+    if kind == "secret":
+        return F.regexp_extract(value, "^[A-Za-z_]++", 0).rlike(_CREDENTIAL)
+    return value.rlike("[^A-Za-z][A-Za-z]{2,}$") if kind == "address" else before.rlike(_BEFORE[kind])
+
+
 def _proposals(text: Column, kind: str, certain: Column) -> Column:
     """Spans that a pattern proposes, with their features and what is known of them."""
     def describe(span: Column) -> Column:
         value = span["value"]
         before = F.substring(text, F.greatest(span["start"] - 15, F.lit(0)) + 1, F.least(span["start"], F.lit(16)))
-        named = F.when(before.rlike(_NAMES[0]), 1).when(before.rlike(_NAMES[1]), 2).when(value.rlike(_NAMES[2]), 3).otherwise(0)
         digits, letters = F.char_length(_digits(value)), F.char_length(F.regexp_replace(value, "[^A-Za-z]", ""))
         covered = F.exists(certain, lambda c: (c["start"] < span["stop"]) & (span["start"] < c["stop"]))
         return F.struct(
             span["start"].alias("start"), span["stop"].alias("stop"), F.lit(kind).alias("kind"), covered.alias("covered"),
+            _evidence(kind, value, before).alias("evident"),
             F.lit(_KINDS.index(kind)).alias("generator"), F.least(digits, F.lit(24)).alias("digits"),
             F.least((letters / 4).cast("int"), F.lit(12)).alias("letters"),
-            F.least(F.regexp_count(value, F.lit("[ ().-]")), F.lit(6)).alias("breaks"), named.alias("named"),
+            F.least(F.regexp_count(value, F.lit("[ ().-]")), F.lit(6)).alias("breaks"),
             before.rlike("[A-Za-z0-9]$").cast("int").alias("touching"),
         )
 
@@ -143,9 +152,10 @@ def fit_spans(proposals: DataFrame, precision: float = 0.9, trees: int = 8) -> S
     """Train on all proposed spans, counted by their features.
 
     The counts have a few hundred rows whatever the number of texts. A span is
-    personal if a certain span covers it or a credential's name introduces it.
+    personal if a certain span covers it or it carries evidence; neither is a
+    feature.
     """
-    personal = (F.col("covered") | (F.col("named") == 3)).cast("double")
+    personal = (F.col("covered") | F.col("evident")).cast("double")
     table = proposals.groupBy(*FEATURES, personal.alias("label")).agg(F.count("*").cast("double").alias("weight"))
     table = cut_lineage(table, "span_features")
     if table.select("label").distinct().count() < 2:
@@ -173,7 +183,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Returns the id, ``certain`` and ``found`` per input row: arrays of (start,
     place of the kind, kind, stop) in code points, sorted. ``found`` holds the
-    certain spans and the proposals that the model selects. Null and empty
+    certain spans and the proposals with evidence or that the model selects. Null and empty
     texts have none. Without a model, one is trained on these documents.
     """
     text = F.col("text")
@@ -187,7 +197,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = rows.withColumn("proposed", F.concat(*(_proposals(text, kind, F.col("certain")) for kind in PROPOSED)))
     rows = cut_lineage(rows.select("id", "certain", "proposed"), "spans")
     model = model or fit_spans(rows.select(F.explode("proposed").alias("span")).select("span.*"))
-    added = F.filter("proposed", lambda s: ~s["covered"] & model.selects(s))
+    added = F.filter("proposed", lambda s: ~s["covered"] & (s["evident"] | model.selects(s)))
     added = F.transform(added, lambda s: F.struct(s["start"].alias("start"), s["generator"].alias("place"), s["kind"].alias("kind"), s["stop"].alias("stop")))
     return rows.select(F.col("id").alias(id_col), "certain", F.sort_array(F.concat("certain", added)).alias("found"))
 

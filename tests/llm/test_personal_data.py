@@ -57,3 +57,19 @@ def test_long_secrets_go_whole(spark):
     rows = [(1, f"set token={value} now"), (2, f"set {name}={value[:40]} now"), (3, "build: 1234-abcd-1234-abcd-x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.text for r in redact(docs, personal_data(docs)).where("doc_id < 3").collect()} == {"set <secret> now"}
+
+
+def test_every_pattern_finds_personal_data(spark):
+    """Made-up personal data, with and without words that name it."""
+    texts = {
+        "phone 030 555 1234": "phone <local_phone>", "ask ann (at) example (dot) com. Thanks": "ask <address>. Thanks",
+        "AWS_SECRET_ACCESS_KEY=k3Jx9k3Jx9k3Jx9k3Jx9": "<secret>", "account 1234567890": "account <number>",
+        # known only by the format that they share with many named ones
+        "or 040 555 9876": "or <local_phone>", "hidden_word=a1b2c3d4e5f6a7b8c9": "<secret>",
+        "scores 12.5 [at] 3.50": "scores 12.5 [at] 3.50", "discard 123456789012": "discard 123456789012",
+    }
+    more = [f"phone 030 555 {n}" for n in range(1000, 1030)] + [f"password=a1b2c3d4e5f6a7b8{n}" for n in range(10, 40)]
+    more += [f"row {n}" for n in range(100_000_000_000, 100_000_000_030)]
+    docs = spark.createDataFrame(list(enumerate([*texts, *more])), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in redact(docs, personal_data(docs)).collect()}
+    assert [clean[n] for n in range(len(texts))] == list(texts.values())
