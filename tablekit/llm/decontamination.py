@@ -5,7 +5,8 @@ document is searched in windows that fit the item. Items are partitioned by
 size; for each partition the document is cut into overlapping windows of about
 twice the items' size, a circulant MinHash of every window is held against the
 items' hashes, and each item met is verified by exact containment: the share of
-its word shingles that the document holds.
+its word shingles that the document holds. The smallest items share too little
+with any window for that; their shingles are looked up one by one.
 """
 
 from __future__ import annotations
@@ -31,7 +32,10 @@ _FOUND = "doc_id long, item_id long, containment double"
 
 @dataclass
 class _Items:
-    """A block of items: ids, shingle sets and, by size partition, sorted MinHash keys with their items."""
+    """A block of items: ids, shingle sets and, by size partition, sorted keys with their items.
+
+    Keys are MinHash coordinates, and in the smallest partition the shingles.
+    """
 
     ids: list[int]
     sets: list[np.ndarray]
@@ -51,6 +55,11 @@ def _prepare(rows: list) -> _Items:
             sizes.setdefault(size, []).append(i)
     by_size = {}
     for size, members in sizes.items():
+        if size == SMALLEST:
+            keys = np.concatenate([sets[i] for i in members])
+            order = np.argsort(keys)
+            by_size[size] = (keys[order], np.repeat(members, [len(sets[i]) for i in members])[order])
+            continue
         bounds = np.cumsum([0] + [len(sets[i]) for i in members[:-1]])
         values = circulant_minima(np.concatenate([sets[i] for i in members]), bounds, COORDINATES)
         keys = _keys(values).ravel()
@@ -65,7 +74,7 @@ def _keys(minima: np.ndarray) -> np.ndarray:
 
 
 class _Index:
-    """Looks up the items of one size partition by their MinHash keys."""
+    """Looks up the items of one size partition by their keys."""
 
     def __init__(self, keys: np.ndarray, members: np.ndarray) -> None:
         self.keys, self.members = keys, members
@@ -76,9 +85,8 @@ class _Index:
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return (keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
 
-    def met(self, windows: np.ndarray) -> set[int]:
-        """Items that share a MinHash coordinate with any window (column)."""
-        keys = _keys(windows).ravel()
+    def met(self, keys: np.ndarray) -> set[int]:
+        """Items that have any of these keys."""
         keys = keys[self.known[self._slot(keys)]]
         if not len(keys):
             return set()
@@ -97,9 +105,11 @@ def _search(items: _Items, least: float):
         candidates, size = set(), SMALLEST
         minima = circulant_minima(runs, np.arange(0, len(runs), size), COORDINATES)
         while size <= max(items.by_size, default=0):
-            if size in indexes:
+            if size == SMALLEST and size in indexes:
+                candidates |= indexes[size].met(runs)
+            elif size in indexes:
                 windows = np.minimum(minima, np.append(minima[:, 1:], minima[:, -1:], axis=1))
-                candidates |= indexes[size].met(windows)
+                candidates |= indexes[size].met(_keys(windows).ravel())
             if minima.shape[1] % 2:
                 minima = np.append(minima, minima[:, -1:], axis=1)
             minima = np.minimum(minima[:, ::2], minima[:, 1::2])

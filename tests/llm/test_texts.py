@@ -51,6 +51,13 @@ def test_contamination_equals_brute_force(spark, prose):
     assert contaminated(frame, asked.limit(0)).count() == contaminated(frame.limit(0), asked).count() == 0
 
 
+def test_shortest_items_in_long_documents(spark, prose):
+    items = [(n, prose(5 + n % 3, 1000 + n)) for n in range(150)]
+    docs = [(n, f"{prose(150, n)} {item} {prose(150, 500 + n)}") for n, item in items]
+    found = contaminated(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, n) for n, _ in items}
+
+
 def test_repeated_passages(spark, prose):
     passage = prose(60, 7)
     docs = [(n, f"{prose(50, n)} {passage} {prose(40, 130 + n)}") for n in range(10, 20)]
