@@ -36,19 +36,34 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> tiktoken.Encoding:
-    """An encoder for a byte-level BPE file of the tokenizers library.
+class ByteEncoder:
+    """Ids by a byte-level BPE file of the tokenizers library.
 
-    The ids are those that library gives, special tokens' strings being
-    ordinary text; this way of merging takes a quarter of its time. The file's
+    They are that library's ids, found in a quarter of its time. The file's
     ids must rise in the order of its merges, as they do in files it trains.
     """
-    letters = _byte_letters()
-    content = Tokenizer.from_file(path)
-    special = {t.content for t in content.get_added_tokens_decoder().values()}
-    vocabulary = {bytes(letters[c] for c in token): i for token, i in content.get_vocab().items() if token not in special}
-    return tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=vocabulary, special_tokens={})
+
+    def __init__(self, path: str):
+        letters = _byte_letters()
+        self._plain = Tokenizer.from_file(path)
+        special = {t.content: i for i, t in self._plain.get_added_tokens_decoder().items()}
+        #: The bytes of each token that text can have, by id.
+        self.token_bytes = {i: bytes(letters[c] for c in token) for token, i in self._plain.get_vocab().items() if token not in special}
+        ranks = {token: i for i, token in self.token_bytes.items()}
+        self._fast = tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def ids(self, text: str, marks: bool = True) -> np.ndarray:
+        """The ids of a text. With ``marks`` special tokens written out in it count as such."""
+        try:
+            return self._fast.encode_to_numpy(text, allowed_special="all" if marks else set(), disallowed_special=())
+        except ValueError:  # a run of white space too long for the faster way's pattern
+            self._plain.encode_special_tokens = not marks
+            return np.array(self._plain.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str) -> ByteEncoder:
+    return ByteEncoder(path)
 
 
 def _pieces(tokenizer: str, size: int, end_id: int, with_ids: bool):
@@ -57,7 +72,7 @@ def _pieces(tokenizer: str, size: int, end_id: int, with_ids: bool):
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u4").tobytes() + end_id.to_bytes(4, "little")
+                ids = encoding.ids(text.as_py() or "").astype("<u4").tobytes() + end_id.to_bytes(4, "little")
                 total = len(ids) // 4
                 start, stop = 0, total % size or min(total, size)
                 for piece in range(-(-total // size)):

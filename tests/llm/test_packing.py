@@ -23,7 +23,6 @@ def test_pieces_and_places(spark, path, small_dir):
     given = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
     docs = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string").union(given)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     ids = {r.doc_id: [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 0] for r in docs.collect()}
     packed = pack(token_pieces(docs, path, with_ids=True))
     rows = packed.collect()
