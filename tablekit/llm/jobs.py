@@ -15,6 +15,8 @@ from tablekit.llm.near_duplicates import near_duplicates
 from tablekit.llm.packing import pack, token_pieces
 from tablekit.llm.passages import repeated_passages, without_repeats
 from tablekit.llm.personal_data import CERTAIN, listed, personal_data
+from tablekit.llm.sentence_pieces import decode_pieces, encode_pieces
+from tablekit.llm.token_links import aligned_tokens, scored_links
 from tablekit.llm.toxicity import fit_sample as fit_toxicity
 from tablekit.llm.toxicity import toxicity_scores
 from tablekit.llm.vector_duplicates import near_vectors
@@ -31,6 +33,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def default_pieces() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that lose a repeated passage: the text left, and where it was first seen."""
     docs = read_table(spark, tables_dir, "documents")
@@ -88,3 +95,21 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector's number of near-equal ones, its group, and whether it is the one kept."""
     return near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def aligned_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document's tokens in two vocabularies fall together, and how common its links are."""
+    aligned = aligned_tokens(read_table(spark, tables_dir, "documents"), default_tokenizer(), default_pieces())
+    named = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    scored = scored_links(aligned.withColumn("groups_sha256", named).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of pieces, and digests of their ids and of the text read back from them."""
+    encoded = encode_pieces(read_table(spark, tables_dir, "documents"), default_pieces())
+    return decode_pieces(encoded, default_pieces()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
