@@ -10,10 +10,11 @@ every piece of a length its place by its rank among them.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,20 +46,26 @@ class ByteEncoder:
 
     def __init__(self, path: str):
         letters = _byte_letters()
-        self._plain = Tokenizer.from_file(path)
-        special = {t.content: i for i, t in self._plain.get_added_tokens_decoder().items()}
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        special = {t["content"]: t["id"] for t in content["added_tokens"]}
         #: The bytes of each token that text can have, by id.
-        self.token_bytes = {i: bytes(letters[c] for c in token) for token, i in self._plain.get_vocab().items() if token not in special}
+        self.token_bytes = {i: bytes(letters[c] for c in token) for token, i in content["model"]["vocab"].items() if token not in special}
         ranks = {token: i for i, token in self.token_bytes.items()}
         self._fast = tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self._path = path
+
+    @cached_property
+    def _slow(self) -> Tokenizer:
+        return Tokenizer.from_file(self._path)
 
     def ids(self, text: str, marks: bool = True) -> np.ndarray:
         """The ids of a text. With ``marks`` special tokens written out in it count as such."""
         try:
             return self._fast.encode_to_numpy(text, allowed_special="all" if marks else set(), disallowed_special=())
         except ValueError:  # a run of white space too long for the faster way's pattern
-            self._plain.encode_special_tokens = not marks
-            return np.array(self._plain.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+            self._slow.encode_special_tokens = not marks
+            return np.array(self._slow.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
 @lru_cache(maxsize=2)

@@ -34,8 +34,10 @@ from tablekit.session import cut_lineage, ship_package
 #: Documents of a block; a bitmap of them takes ``BLOCK // 8`` bytes.
 BLOCK_BITS = 12
 BLOCK = 1 << BLOCK_BITS
-#: Bitmaps that are read at once when scores go back to documents.
-READ_ROWS = 2048
+#: Text that is aligned at once, if no single text is longer.
+ALIGN_BYTES = 2 << 20
+#: Links that are sorted at once (or those of a single document), and bitmaps that are read at once.
+POST_LINKS, READ_ROWS = 1 << 20, 2048
 
 
 class _Vocabularies:
@@ -94,7 +96,7 @@ def _written_groups(own: _Vocabularies, a: np.ndarray, b: np.ndarray, last_a: np
 def _align(byte_level: str, pieces: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _vocabularies(byte_level, pieces)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most=ALIGN_BYTES):
             texts = batch.column("text").fill_null("")
             data, places = text_buffers(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " ")))
             (a, at_a), (b, at_b) = own.ids_a(texts), own.pieces.ids(texts)
@@ -168,22 +170,33 @@ def bitmap_places(maps: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.concatenate([few.astype(np.int64), place])
 
 
+def _documents_together(rows: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First document and the one after the last, for documents of one block that have ``POST_LINKS`` links together."""
+    start = 0
+    while start < len(rows):
+        block_end = start + int(np.argmax(np.append(rows[start:] >> BLOCK_BITS != rows[start] >> BLOCK_BITS, True)))
+        stop = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + POST_LINKS, side="right"))
+        stop = min(max(start + 1, stop), block_end)
+        yield start, stop
+        start = stop
+
+
 def _post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = batch.column("row").to_numpy()
-        a, b = batch.column("link_a"), batch.column("link_b")
-        sizes = pc.list_value_length(a).to_numpy()
-        links = a.flatten().to_numpy().astype(np.int64) << 32 | b.flatten().to_numpy()
-        owner = np.repeat(rows, sizes)
-        for block in np.unique(rows >> BLOCK_BITS):
-            own = owner >> BLOCK_BITS == block
-            pairs, number = np.unique(links[own], return_inverse=True)
-            found, times = np.unique(number << BLOCK_BITS | owner[own] & BLOCK - 1, return_counts=True)
+        sizes = pc.list_value_length(batch.column("link_a")).to_numpy()
+        for start, stop in _documents_together(rows, np.cumsum(sizes)):
+            a, b = (batch.column(c).slice(start, stop - start).flatten().to_numpy() for c in ("link_a", "link_b"))
+            if not len(a):
+                continue
+            pairs, number = np.unique(a.astype(np.int64) << 32 | b, return_inverse=True)
+            places = np.repeat(rows[start:stop] & BLOCK - 1, sizes[start:stop])
+            found, times = np.unique(number << BLOCK_BITS | places, return_counts=True)
             for plane in range(1 + int(times.max() - 1).bit_length()):
                 chosen = found[(times - 1) >> (plane - 1) & 1 == 1] if plane else found
                 if len(chosen):
                     number, groups = np.unique(chosen >> BLOCK_BITS, return_inverse=True)
-                    keys = [pairs[number], np.full(len(number), block), np.full(len(number), plane, np.int32)]
+                    keys = [pairs[number], np.full(len(number), rows[start] >> BLOCK_BITS), np.full(len(number), plane, np.int32)]
                     yield pa.RecordBatch.from_arrays([*map(pa.array, keys), bitmaps(groups, chosen & BLOCK - 1)], ["pair", "block", "plane", "docs"])
 
 
