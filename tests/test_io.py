@@ -127,7 +127,7 @@ def test_workbook_round_trip(spark):
     assert by_sheet["东北"][1] == ["region", "a", "b"]
     assert by_sheet["东北"][2] == ["东北", "v1", "x"]
     assert by_sheet["华北"][3] == ["华北", "v4", "x"]
-    assert by_sheet["东北"][4] == ["东北", "v5"]
+    assert by_sheet["东北"][4] == ["东北", "v5", None]
 
 
 def test_large_group_continues_in_further_sheets(spark):
