@@ -50,6 +50,22 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     )
 
 
+def with_total_before(df: DataFrame, order: Sequence[Column], amount: str, name: str) -> DataFrame:
+    """Add ``name``, the sum of ``amount`` over all rows before each one in ``order``.
+
+    Like :func:`with_position`, the sorted rows are written once; each partition
+    adds up its own and gets what the partitions before it hold.
+    """
+    tagged = cut_lineage(df.orderBy(*order).withColumn(_PID, F.spark_partition_id()), "totals")
+    before = F.coalesce(F.sum("__tk_n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # bounded by the number of partitions
+    offsets = tagged.groupBy(_PID).agg(F.sum(amount).alias("__tk_n")).select(_PID, before.alias("__tk_before"))
+    own = F.sum(amount).over(Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    return tagged.withColumn("__tk_own", own).join(F.broadcast(offsets), _PID).withColumn(
+        name, (F.coalesce("__tk_own", F.lit(0)) + F.col("__tk_before")).cast("long")
+    ).drop(_PID, "__tk_own", "__tk_before")
+
+
 def page_of(df: DataFrame, order: Sequence[Column], page: int, page_size: int, name: str = "position") -> DataFrame:
     """Rows at places ``(page-1)*size+1 .. page*size`` of ``order``, numbered.
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import job_dir, read_table
 from ..sources.csv_uploads import load_uploads
+from ..sources.merged_uploads import merge_uploads as merge_files
+from ..sources.merged_uploads import named_table
 
 
 def load_into(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
@@ -39,3 +43,11 @@ def load_csv_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return out.select(
         F.col("file_id").cast("long"), "row_id", "column_position", "column_name", "value"
     )
+
+
+def merge_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = None, imported_at: str | None = None) -> DataFrame:
+    """All uploaded CSV files stacked into one table, written to ``<out_dir>/merged`` with named columns."""
+    files = read_table(spark, tables_dir, "upload_files")
+    merged, names = merge_files(files, imported_at or f"{dt.datetime.now(dt.UTC):%Y-%m-%d %H:%M:%S}")
+    named_table(merged, names).write.parquet(f"{out_dir or job_dir(spark, 'merged_uploads')}/merged")
+    return merged

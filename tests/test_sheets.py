@@ -18,7 +18,15 @@ def _name(raw) -> str:
 
 
 def _names(header):
-    base = [_name(h) or f"Column_{i + 1}" for i, h in enumerate(header)]
+    return _distinct([_name(h) or f"Column_{i + 1}" for i, h in enumerate(header)])
+
+
+def _loaded_names(header, keep):
+    """Names given after blank columns are gone; a blank cell is named by its place in the full header."""
+    return _distinct([f"Column{i + 1}" if _blank(header[i]) else _name(header[i]) or f"Column_{k}" for k, i in enumerate(keep, start=1)])
+
+
+def _distinct(base):
     out = []
     for i, n in enumerate(base):
         taken = {m.lower() for m in out}
@@ -38,7 +46,6 @@ def brute_force(rows):
         best = max((s for s, _ in scored), default=-1)
         header = next(r for s, r in scored if s == best) if best >= 2 else ordered[0]
         width = len(header.cells or [])
-        names = _names(header.cells or [])
         data = []
         for r in ordered:
             if r.row_no <= header.row_no:
@@ -54,9 +61,10 @@ def brute_force(rows):
             if any(not _blank(v) for v in fixed):
                 data.append(fixed)
         keep = [i for i in range(width) if any(not _blank(row[i]) for row in data)]
+        names = _loaded_names(header.cells or [], keep)
         for row_id, row in enumerate(data, start=1):
             for new_pos, i in enumerate(keep, start=1):
-                out[(*key, row_id, new_pos)] = (key[1].replace(" ", "_").replace("-", "_"), names[i], row[i])
+                out[(*key, row_id, new_pos)] = (key[1].replace(" ", "_").replace("-", "_"), names[new_pos - 1], row[i])
     return out
 
 
@@ -73,6 +81,14 @@ def test_load_sheets_small(spark, small_dir):
     _check(spark, small_dir)
 
 
+def test_names_of_blank_and_emptied_header_cells(spark):
+    rows = [("f", "s", 1, ["a", None, "''", "gone", " ", "A", "Column5"], ["s"] * 7), ("f", "s", 2, ["1", "2", "3"], ["s"] * 3),
+            ("f", "s", 3, [None, None, None, None, "5", "6", "7"], ["s"] * 7)]
+    df = spark.createDataFrame(rows, "file_name string, sheet_name string, row_no int, cells array<string>, cell_types array<string>")
+    got = {r.column_position: r.column_name for r in sheets.load_sheets(df).collect()}
+    assert got == {1: "a", 2: "Column2", 3: "Column_3", 4: "Column5", 5: "A_2", 6: "Column5_2"}
+
+
 def test_load_sheets_odd(spark, data_dir):
     _check(spark, os.path.join(data_dir, "odd"))
 
