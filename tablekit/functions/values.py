@@ -124,12 +124,13 @@ def python_float_text(d: Column) -> Column:
     plain = d.try_cast("decimal(38,20)").cast("string")
     # drop trailing zeros but keep one decimal place
     plain = F.regexp_replace(F.regexp_replace(plain, r"0+$", ""), r"\.$", ".0")
-    # the first precision that reads back as the same value
-    tries = [F.format_string(f"%.{places}e", d) for places in range(17)]
-    java = F.coalesce(*[F.when(t.try_cast("double") == d, t) for t in tries])  # e.g. 1e-05, 1.5e+16
+    # the first precision that reads back as the same value, e.g. 1e-05, 1.5e+16
+    places = F.transform(F.sequence(F.lit(0), F.lit(16)), lambda p: F.concat(F.lit("%."), p.cast("string"), F.lit("e")))
+    tries = F.transform(places, lambda f: F.call_function("format_string", f, d))
+    java = F.get(F.filter(tries, lambda t: t.try_cast("double") == d), F.lit(0))
     mant = F.regexp_extract(java, r"^(-?[0-9.]+)e", 1)
     exp = F.regexp_extract(java, r"e([-+]?[0-9]+)$", 1).try_cast("int")
-    sci = F.concat(mant, F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(exp).cast("string"), 2, "0"))
+    sci = F.concat(mant, F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.when(F.abs(exp) < 10, "0").otherwise(""), F.abs(exp).cast("string"))
     return (
         F.when(d.isNull(), F.lit(None).cast("string"))
         .when(d == 0, d.cast("string"))

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import browse, clean, pivot, profile, schema_edit
+from ..operators import browse, clean, cleaning_run, pivot, profile, schema_edit
 from ..session import job_dir, read_table
 from ..sources.store import TableStore
 
@@ -224,6 +224,31 @@ def preview_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.preview(change, 5)
 
 
+CLEANING = (
+    cleaning_run.fill("region", "未知"),
+    cleaning_run.replace("remark", r"\s*[,，;]+\s*", ", "),
+    cleaning_run.to_date("order_date"),
+    cleaning_run.to_number("amount"),
+)
+
+
+def clean_ledger(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Fill, unify, convert and de-duplicate the ledger in one run that can be undone.
+
+    The table as it was becomes the snapshot of ``order_sheet`` in the table
+    store, the cleaned one its next version (``TableStore.restore`` goes back).
+    ``<store_root>/cleaning_report`` says how many rows each step changed or removed.
+    """
+    root = store_root or job_dir(spark, "table_store")
+    store = TableStore(spark, root)
+    sheet = read_table(spark, tables_dir, "order_sheet")
+    store.snapshot_of("order_sheet", sheet)
+    cleaned, counts = cleaning_run.clean(sheet, CLEANING)
+    written = store.write("order_sheet", cleaned)
+    cleaning_run.report(sheet, CLEANING, counts).write.mode("append").parquet(f"{root}/cleaning_report")
+    return written
+
+
 def typed_order_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed amount, quantity, order day and currency code per ledger row."""
     typed = clean.typed_ledger(_ledger(spark, tables_dir))
