@@ -22,6 +22,8 @@ from tablekit.session import ship_package
 BITS = 22
 TRAINING_ROWS = 10_000
 TRAINING_CHARS = 20_000
+#: Training texts whose words are hashed at once.
+HASHED_TEXTS = 500
 
 
 @dataclass
@@ -40,12 +42,19 @@ def _features(words: np.ndarray, stems: np.ndarray) -> np.ndarray:
     return (np.concatenate([words, stems, pairs, skips]) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
+def _slots(texts: list[str]) -> Iterator[np.ndarray]:
+    """The distinct feature slots of each text."""
+    for start in range(0, len(texts), HASHED_TEXTS):
+        part = pa.array(texts[start:start + HASHED_TEXTS], pa.string())
+        words, bounds, starts = located_words(part, plain=True)
+        stems = stem_hashes(part, starts)
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            yield np.unique(_features(words[a:b], stems[a:b])).astype(np.int32)
+
+
 def fit(rows: list[tuple[str, int]], passes: int = 3, alpha: float = 0.3, beta: float = 1.0, l1: float = 2.0, l2: float = 1.0) -> ToxicityModel:
     """Train on (text, 0 or 1) rows, one update per row."""
-    texts = pa.array([text for text, _ in rows], pa.string())
-    words, bounds, starts = located_words(texts, plain=True)
-    stems = stem_hashes(texts, starts)
-    slots = [np.unique(_features(words[a:b], stems[a:b])) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    slots = list(_slots([text for text, _ in rows]))
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
     bias = 1 << BITS
 
@@ -62,21 +71,33 @@ def fit(rows: list[tuple[str, int]], passes: int = 3, alpha: float = 0.3, beta:
             rate = (np.sqrt(n[at] + error * error) - np.sqrt(n[at])) / alpha
             z[at] += error - rate * w
             n[at] += error * error
-    final = weights(np.arange(bias + 1))
-    used = np.flatnonzero(final[:bias])
-    return ToxicityModel(used, final[used], float(final[bias]))
+    used = np.flatnonzero(np.abs(z[:bias]) > l1)
+    return ToxicityModel(used, weights(used), float(weights(np.array([bias]))[0]))
+
+
+def spread_sample(rows: DataFrame, most: int) -> DataFrame:
+    """All rows, or of more than ``most`` a share that a hash of the whole row picks.
+
+    The share is four standard deviations short of ``most``, so the sample
+    stays below it. Rows are dropped where they are read: only the sample leaves the tasks.
+    """
+    total = rows.count()
+    if total <= most:
+        return rows
+    share = max(0.0, most - 4 * most**0.5) / total
+    return rows.where(F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in rows.columns)), F.lit(1 << 32)) < int(share * (1 << 32)))
 
 
 def fit_sample(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", rows: int = TRAINING_ROWS, chars: int = TRAINING_CHARS) -> ToxicityModel:
     """Train on at most ``rows`` labelled texts of at most ``chars`` characters.
 
-    The sample is spread by a hash of the text. Rows without text or label teach nothing;
-    without any rows every text scores one half.
+    The sample is spread by a hash of the row, ids included, so copies of a text do not
+    crowd it. Rows without text or label teach nothing; without any rows every text
+    scores one half.
     """
-    texts = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    texts = texts.where("text IS NOT NULL AND label IS NOT NULL").where(F.char_length("text") <= chars)
-    sample = texts.orderBy(F.xxhash64("text", F.lit(1)), "text", "label").limit(rows).collect()
-    return fit([(r.text, int(r.label > 0)) for r in sample])
+    texts = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull()).where(F.char_length(text_col) <= chars)
+    sample = spread_sample(texts, rows).select(F.col(text_col).alias("text"), (F.col(label_col).cast("int") > 0).cast("int").alias("label"))
+    return fit(sorted((r.text, r.label) for r in sample.collect()))
 
 
 def _score(model: ToxicityModel):

@@ -1,9 +1,10 @@
 import numpy as np
 
-from tablekit.llm import jobs
-from tablekit.llm.language import LanguageModel, fit, fit_sample, forward_backward, identify_languages
+from tablekit.llm import jobs, toxicity
+from tablekit.llm.language import fit as fit_language
+from tablekit.llm.language import LanguageModel, fit_sample, forward_backward, identify_languages
 from tablekit.llm.toxicity import fit_sample as fit_toxicity
-from tablekit.llm.toxicity import toxicity_scores
+from tablekit.llm.toxicity import BITS, fit, spread_sample, toxicity_scores
 
 
 def test_held_out_languages(spark, data_dir):
@@ -31,7 +32,7 @@ def test_forward_backward_equals_all_paths():
 
 def test_mixed_and_odd_texts(spark):
     one, two = "alo belo celo delo " * 20, "wurt xurt yurt zurt " * 20
-    model = fit([(one, "aa"), (two, "zz")] * 5, steps=40)
+    model = fit_language([(one, "aa"), (two, "zz")] * 5, steps=40)
     rows = [(1, one), (2, two * 2 + one), (3, None), (4, "12 ... !"), (5, ""), (5, "belo"), (None, "yurt " * 5000)]
     docs = spark.createDataFrame([(*r, "zz") for r in rows], "doc_id long, text string, lang_pred string")
     found = identify_languages(docs, model).collect()
@@ -56,3 +57,38 @@ def test_toxicity(spark, prose):
     assert toxicity_scores(odd.limit(0), model).count() == 0
     blank = fit_toxicity(odd.limit(0))
     assert {r.score for r in toxicity_scores(odd, blank).collect()} == {0.5}
+
+
+def test_training_equals_a_plain_loop(prose):
+    rows = [(prose(30, n) + (" fleuz" if n % 3 == 0 else ""), int(n % 3 == 0)) for n in range(120)]
+    slots = [s.tolist() for s in toxicity._slots([t for t, _ in rows])]
+    alpha, beta, l1, l2, z, n = 0.3, 1.0, 2.0, 1.0, {}, {}
+
+    def weight(i):
+        if i != "bias" and abs(z.get(i, 0)) <= l1:
+            return 0.0
+        at = z.get(i, 0)
+        shrunk = at if i == "bias" else at - np.sign(at) * l1
+        return -shrunk / ((beta + n.get(i, 0) ** 0.5) / alpha + l2)
+
+    order = np.random.Generator(np.random.PCG64(7))
+    for _ in range(3):
+        for row in order.permutation(len(rows)):
+            active = [*slots[row], "bias"]
+            w = {i: weight(i) for i in active}
+            error = 1 / (1 + np.exp(-sum(w.values()))) - rows[row][1]
+            for i in active:
+                old = n.get(i, 0)
+                n[i] = old + error**2
+                z[i] = z.get(i, 0) + error - (n[i] ** 0.5 - old**0.5) / alpha * w[i]
+    model = fit(rows)
+    want = {i: weight(i) for i in z if i != "bias" and weight(i)}
+    assert dict(zip(model.slots.tolist(), model.weights, strict=True)).keys() == want.keys() and max(want) < 1 << BITS
+    np.testing.assert_allclose(model.weights, [want[i] for i in model.slots])
+    np.testing.assert_allclose(model.bias, weight("bias"))
+
+
+def test_sample_of_many_copies_stays_below_its_bound(spark):
+    rows = spark.range(50_000).selectExpr("id", "IF(id % 3 = 0, 'copy', id) AS text")
+    assert 300 < spread_sample(rows, 500).count() <= 500
+    assert spread_sample(rows.limit(400), 500).count() == 400
