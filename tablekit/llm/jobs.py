@@ -18,7 +18,7 @@ from tablekit.llm.personal_data import CERTAIN, listed, personal_data
 from tablekit.llm.sentence_pieces import decode_pieces, encode_pieces
 from tablekit.llm.token_links import aligned_tokens, scored_links
 from tablekit.llm.toxicity import fit_sample as fit_toxicity
-from tablekit.llm.toxicity import toxicity_scores
+from tablekit.llm.toxicity import TRAINING_ROWS, spread_sample, toxicity_scores
 from tablekit.llm.vector_duplicates import near_vectors
 from tablekit.session import read_table
 
@@ -77,8 +77,10 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity score, learned from three quarters of the labelled ones."""
     docs = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    scores = toxicity_scores(docs, fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    # the sample is bounded, so it goes to the documents rather than they to it
+    chosen = F.broadcast(spread_sample(labels, TRAINING_ROWS))
+    scores = toxicity_scores(docs, fit_toxicity(docs.select("doc_id", "text").join(chosen, "doc_id")))
     return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 

@@ -89,6 +89,6 @@ def test_training_equals_a_plain_loop(prose):
 
 
 def test_sample_of_many_copies_stays_below_its_bound(spark):
-    rows = spark.range(50_000).selectExpr("id", "IF(id % 3 = 0, 'copy', id) AS text")
+    rows = spark.range(50_000).selectExpr("id", "IF(id % 3 = 0, 'copy', string(id)) AS text")
     assert 300 < spread_sample(rows, 500).count() <= 500
     assert spread_sample(rows.limit(400), 500).count() == 400
