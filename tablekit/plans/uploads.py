@@ -1,4 +1,4 @@
-"""Loading the CSV files of the upload folder (``upload_files``)."""
+"""Loading the CSV files of the upload folder (``upload_files``), and watching the daily loads of ``erp_export``."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.load_profiles import ProfileStore, partial_profiles, running_profiles
 from ..session import job_dir, read_table
 from ..sources.csv_uploads import load_uploads
 from ..sources.merged_uploads import merge_uploads as merge_files
@@ -51,3 +52,15 @@ def merge_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     merged, names = merge_files(files, imported_at or f"{dt.datetime.now(dt.UTC):%Y-%m-%d %H:%M:%S}")
     named_table(merged, names).write.parquet(f"{out_dir or job_dir(spark, 'merged_uploads')}/merged")
     return merged
+
+
+def profile_daily_loads(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Profile of each day's ERP rows beside that of everything loaded up to that day.
+
+    With the same ``store_dir`` a further run reads only rows added since.
+    """
+    store = ProfileStore(spark, store_dir or job_dir(spark, "load_profiles"))
+    rows = read_table(spark, tables_dir, "erp_export")
+    store.add(rows, "exported_at")
+    partials = store.partials()
+    return running_profiles(partial_profiles(rows.limit(0), "exported_at") if partials is None else partials)
