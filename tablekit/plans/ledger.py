@@ -87,8 +87,11 @@ def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated 100 most frequent customers, error at most 0.1 % of cells."""
-    return profile.approx_value_counts(_ledger(spark, tables_dir), "customer", 100, 0.001)
+    """Estimated 100 most frequent customers, error at most 0.005 % of cells.
+
+    That is fine enough for every customer with over 1 % of the cells to be among them.
+    """
+    return profile.approx_value_counts(_ledger(spark, tables_dir), "customer", 100, 0.00005)
 
 
 def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
