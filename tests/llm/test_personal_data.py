@@ -1,4 +1,5 @@
 import re
+import time
 
 from tablekit.llm.personal_data import listed, personal_data, redact
 
@@ -73,3 +74,14 @@ def test_every_pattern_finds_personal_data(spark):
     docs = spark.createDataFrame(list(enumerate([*texts, *more])), "doc_id long, text string")
     clean = {r.doc_id: r.text for r in redact(docs, personal_data(docs)).collect()}
     assert [clean[n] for n in range(len(texts))] == list(texts.values())
+
+
+def test_many_spans_in_one_text(spark):
+    """Made-up numbers and addresses, tens of thousands in one text."""
+    parts = [("phone 030 555 1234, ", "phone <local_phone>, "), ("é a@b.cd ", "é <email> "), ("x" * 9_000 + " ", "x" * 9_000 + " ")]
+    order = [0, 1] * 15_000 + [2] + [1, 0] * 600 + [2, 2, 1]
+    docs = spark.createDataFrame([(1, "".join(parts[n][0] for n in order)), (2, "phone 030 555 9999")], "doc_id long, text string")
+    began = time.monotonic()
+    clean = {r.doc_id: r.text for r in redact(docs, personal_data(docs)).collect()}
+    assert clean == {1: "".join(parts[n][1] for n in order), 2: "phone <local_phone>"}
+    assert time.monotonic() - began < 60
