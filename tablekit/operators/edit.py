@@ -69,18 +69,20 @@ def latest_updates(table: DataFrame, edits: DataFrame) -> DataFrame:
 
     Updates naming a row or column the table lacks are ignored. Gives
     ``row_id``, ``column_name``, ``old_value``, ``new_value`` and ``edit_id``.
+    Both sides grow with the table and files say little of their size in
+    memory, so they are joined by a shuffle and never sent whole to every task.
     """
     cols = user_columns(table)
     updates = distinct_edits(edits).filter((F.col("action") == "update") & F.col("column_name").isin(cols))
     latest = updates.groupBy(ROW_ID, "column_name").agg(
         F.max_by(F.struct("new_value", "edit_id"), F.col(ORDER)).alias("__w")
     )
-    cells = F.create_map(*[x for c in cols for x in (F.lit(c), _q(c).cast("string"))])
-    current = table.select(ROW_ID, cells.alias("__cells"))
+    current = table.select(ROW_ID, F.array(*[_q(c).cast("string") for c in cols]).alias("__cells")).hint("merge")
+    place = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
     return latest.join(current, ROW_ID).select(
         ROW_ID,
         "column_name",
-        F.element_at("__cells", F.col("column_name")).alias("old_value"),
+        F.get("__cells", place - 1).alias("old_value"),
         F.col("__w.new_value").alias("new_value"),
         F.col("__w.edit_id").alias("edit_id"),
     )

@@ -75,3 +75,18 @@ def test_late_insert_takes_its_place(spark):
     got = {r.row_id: (r.order_no, r.customer) for r in final.collect()}
     assert got == {1: ("x", "x"), 2: ("A", "c2"), 3: ("B", "")}
     assert [r.edit_id for r in rejected.collect()] == [4]
+
+
+def test_cell_updates_send_no_side_whole_to_every_task(spark, tmp_path):
+    from tablekit.operators.edit import latest_updates
+
+    ledger = [(n, f"a{n}", None) for n in range(50)]
+    log = [(n, n, "update", n % 60, "b" if n % 2 else "a", f"new{n}") for n in range(120)] + [(200, 200, "update", 1, "none", "x")]
+    spark.createDataFrame(ledger, "row_id long, a string, b string").write.parquet(str(tmp_path / "t"))
+    spark.createDataFrame(log, "edit_id long, edited_at long, action string, row_id long, column_name string, new_value string"
+                          ).write.parquet(str(tmp_path / "e"))
+    # read from files, whose small size on disk invites a broadcast
+    found = latest_updates(spark.read.parquet(str(tmp_path / "t")), spark.read.parquet(str(tmp_path / "e")))
+    want = {(n, "b" if n % 2 else "a", None if n % 2 else f"a{n}", f"new{n + 60}", n + 60) for n in range(50)}
+    assert {tuple(r) for r in found.collect()} == want
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
