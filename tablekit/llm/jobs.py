@@ -39,9 +39,9 @@ def default_pieces() -> str:
 
 
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that lose a repeated passage: the text left, and where it was first seen."""
+    """Every document without the passages that stand earlier in the corpus, and where those were first seen."""
     docs = read_table(spark, tables_dir, "documents")
-    return without_repeats(docs, repeated_passages(docs), how="inner")
+    return without_repeats(docs, repeated_passages(docs))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from tablekit.llm.decontamination import contaminated
 from tablekit.llm.licences import licence_notices
+from tablekit.llm.jobs import repeated_passage_removal
 from tablekit.llm.passages import repeated_passages, without_repeats
 from tablekit.llm.preferences import format_preferences, turns_of
 from tablekit.llm.shingles import PIECE_BYTES, located_words, word_hashes
@@ -76,6 +77,15 @@ def test_repeated_passages(spark, prose):
     assert frequent == rare == sorted(repeated_passages(frame, frequent=20).collect())
 
 
+def test_passage_removal_returns_every_document(spark, prose, tmp_path):
+    passage = prose(60, 7)
+    docs = [(1, f"{passage} {prose(40, 1)}"), (2, f"{passage} {prose(40, 2)}"), (3, prose(80, 3)), (4, None), (5, "")]
+    spark.createDataFrame(docs, DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in repeated_passage_removal(spark, str(tmp_path)).collect()}
+    assert {d: r.text for d, r in found.items() if d != 2} == {d: text for d, text in docs if d != 2}
+    assert [d for d, r in found.items() if r.removed_bytes] == [2] and found[2].copied_from == [1]
+
+
 @pytest.mark.parametrize("sizes", [(30, 5, 5), (5, 5, 30), (55,), (8, 8, 8)])
 def test_repeated_passage_goes_whole(spark, prose, sizes):
     words = iter(prose(sum(sizes), 3).replace(".", "").split())
