@@ -1,10 +1,10 @@
 """Writing tables as .xlsx workbooks, one workbook per group of rows.
 
 A workbook sheet holds at most 1,048,576 rows, header included, so a group
-is cut into sheets of 1,048,575 data rows. Each sheet is rendered by its own
-task (rows in ``row_id`` order, text cells written inline); a second, small
-step per group zips the rendered sheets into the workbook by streaming them,
-so no task ever holds more than one sheet.
+is cut into sheets of 1,048,575 data rows. Sheets are rendered in parts of
+``PART_ROWS`` rows (in ``row_id`` order, text cells written inline); a second,
+small step per group zips the rendered parts into the workbook by streaming
+them, so no task ever holds more than one part of a sheet.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from ..session import ship_package
 
 MAX_SHEET_ROWS = 1_048_576
 MAX_TITLE = 31
+#: Rows of a sheet that are rendered, and held in memory, at a time.
+PART_ROWS = 10_000
 EMPTY_TITLE = "空"
 
 _ILLEGAL_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
@@ -78,7 +80,7 @@ def _local(path: str) -> str:
 
 
 def write_grouped_workbooks(df: DataFrame, group: str, columns: Sequence[str], out_dir: str,
-                            max_sheet_rows: int = MAX_SHEET_ROWS) -> DataFrame:
+                            max_sheet_rows: int = MAX_SHEET_ROWS, part_rows: int = PART_ROWS) -> DataFrame:
     """Write one workbook per value of ``group`` and return the manifest.
 
     NULL and ``''`` are separate groups, both titled 空. Sheet titles are the
@@ -96,19 +98,21 @@ def write_grouped_workbooks(df: DataFrame, group: str, columns: Sequence[str], o
         *[F.col(f"`{c}`").cast("string").alias(f"c{i}") for i, c in enumerate(columns)],
     )
     numbered = number_within(keyed, ["__key"], [F.col(ROW_ID).asc()], "__pos")
-    chunked = numbered.withColumn("sheet_no", (F.floor((F.col("__pos") - 1) / per_sheet) + 1).cast("int"))
+    chunked = numbered.withColumn("sheet_no", (F.floor((F.col("__pos") - 1) / per_sheet) + 1).cast("int")).withColumn(
+        "__row", (F.col("__pos") - 1) % per_sheet
+    ).withColumn("part_no", F.floor(F.col("__row") / part_rows).cast("int"))
     header = list(columns)
     width = len(columns)
 
     def render(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ROW_ID)
+        pdf = pdf.sort_values("__row")
         key = pdf["__key"].iloc[0]
         group_value = pdf["__group"].iloc[0]
-        sheet_no = int(pdf["sheet_no"].iloc[0])
+        sheet_no, part_no, first = (int(pdf[c].iloc[0]) for c in ("sheet_no", "part_no", "__row"))
         digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
-        part = posixpath.join(out_dir, "parts", digest, f"sheet{sheet_no}.xml")
+        part = posixpath.join(out_dir, "parts", digest, f"sheet{sheet_no}-{part_no}.xml")
         rows = pdf[[f"c{i}" for i in range(width)]].astype(object).where(pdf[[f"c{i}" for i in range(width)]].notna(), None).values.tolist()
-        body = sheet_xml_rows([header], 1) + sheet_xml_rows(rows, 2)
+        body = (sheet_xml_rows([header], 1) if first == 0 else "") + sheet_xml_rows(rows, first + 2)
         with _open_output(part) as f:
             f.write(body.encode("utf-8"))
         title = EMPTY_TITLE if group_value is None or group_value == "" else _TITLE_BAD.sub("_", group_value)[:MAX_TITLE]
@@ -118,26 +122,29 @@ def write_grouped_workbooks(df: DataFrame, group: str, columns: Sequence[str], o
             title = title[:MAX_TITLE - len(suffix)] + suffix
         return pd.DataFrame({
             "group_key": [key], "group_value": [group_value], "sheet_no": [sheet_no], "sheet_title": [title],
-            "data_rows": [len(rows)], "part": [part], "digest": [digest],
+            "data_rows": [len(rows)], "part_no": [part_no], "part": [part], "digest": [digest],
         })
 
     manifest_schema = T.StructType([
         T.StructField("group_key", T.StringType()), T.StructField("group_value", T.StringType()),
         T.StructField("sheet_no", T.IntegerType()), T.StructField("sheet_title", T.StringType()),
-        T.StructField("data_rows", T.LongType()), T.StructField("part", T.StringType()), T.StructField("digest", T.StringType()),
+        T.StructField("data_rows", T.LongType()), T.StructField("part_no", T.IntegerType()), T.StructField("part", T.StringType()),
+        T.StructField("digest", T.StringType()),
     ])
     ship_package(df.sparkSession)
-    sheets = chunked.groupBy("__key", "sheet_no").applyInPandas(render, manifest_schema)
-    sheets_path = posixpath.join(out_dir, "sheets")
-    sheets.write.mode("overwrite").parquet(sheets_path)
-    sheets = df.sparkSession.read.parquet(sheets_path)
+    parts = chunked.groupBy("__key", "sheet_no", "part_no").applyInPandas(render, manifest_schema)
+    parts_path = posixpath.join(out_dir, "sheets")
+    parts.write.mode("overwrite").parquet(parts_path)
+    parts = df.sparkSession.read.parquet(parts_path)
+    sheets = parts.groupBy("group_key", "group_value", "sheet_no", "sheet_title").agg(F.sum("data_rows").alias("data_rows"))
 
     def assemble(pdf: pd.DataFrame) -> pd.DataFrame:
         import zipfile
 
-        pdf = pdf.sort_values("sheet_no")
+        pdf = pdf.sort_values(["sheet_no", "part_no"])
         digest = pdf["digest"].iloc[0]
-        titles = list(pdf["sheet_title"])
+        in_sheets = [(sheet_no, rows["sheet_title"].iloc[0], list(rows["part"])) for sheet_no, rows in pdf.groupby("sheet_no")]
+        titles = [title for _, title, _ in in_sheets]
         names = titles
         path = posixpath.join(out_dir, "workbooks", f"{digest}.xlsx")
         with _open_output(path) as raw, zipfile.ZipFile(raw, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -177,23 +184,23 @@ def write_grouped_workbooks(df: DataFrame, group: str, columns: Sequence[str], o
                 )
                 + "</Relationships>"
             ))
-            for i, part in enumerate(pdf["part"]):
+            for i, (_, _, rendered) in enumerate(in_sheets):
                 with zf.open(f"xl/worksheets/sheet{i + 1}.xml", "w", force_zip64=True) as dst:
                     dst.write(b'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
                               b'<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>')
-                    with _open_input(part) as src:
-                        while True:
-                            chunk = src.read(1 << 20)
-                            if not chunk:
-                                break
-                            dst.write(chunk)
+                    for part in rendered:
+                        with _open_input(part) as src:
+                            while chunk := src.read(1 << 20):
+                                dst.write(chunk)
                     dst.write(b"</sheetData></worksheet>")
-        return pd.DataFrame({"group_key": list(pdf["group_key"]), "sheet_no": list(pdf["sheet_no"]), "workbook": [path] * len(pdf)})
+        return pd.DataFrame({
+            "group_key": pdf["group_key"].iloc[0], "sheet_no": [sheet_no for sheet_no, _, _ in in_sheets], "workbook": path,
+        })
 
     books_schema = T.StructType([
         T.StructField("group_key", T.StringType()), T.StructField("sheet_no", T.IntegerType()), T.StructField("workbook", T.StringType()),
     ])
-    books = sheets.select("group_key", "sheet_no", "sheet_title", "part", "digest").groupBy("group_key").applyInPandas(assemble, books_schema)
+    books = parts.select("group_key", "sheet_no", "sheet_title", "part_no", "part", "digest").groupBy("group_key").applyInPandas(assemble, books_schema)
     return sheets.join(books, ["group_key", "sheet_no"]).select(
         F.col("group_value").alias(group), "sheet_no", "sheet_title", "data_rows", "workbook"
     )

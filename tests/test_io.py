@@ -6,6 +6,7 @@ import os
 import tempfile
 import zipfile
 import xml.etree.ElementTree as ET
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,6 +149,20 @@ def test_large_group_continues_in_further_sheets(spark):
     assert sheet2 == [6, 7, 8, 9, 10]
 
 
+def test_sheets_are_rendered_in_small_parts(spark):
+    from tablekit.sources.xlsx_reader import read_workbooks
+
+    out = tempfile.mkdtemp()
+    df = spark.createDataFrame([(i, "华东", f"v{i}") for i in range(1, 18)], "row_id bigint, region string, a string").repartition(3)
+    manifest = write_grouped_workbooks(df, "region", ["region", "a"], out, max_sheet_rows=11, part_rows=4)
+    assert sorted((r.sheet_no, r.sheet_title, r.data_rows) for r in manifest.collect()) == [(1, "华东", 10), (2, "华东_2", 7)]
+    sizes = sorted(p.read_text("utf-8").count("<row ") for p in Path(out, "parts").rglob("*.xml"))
+    assert sizes == [2, 3, 4, 5, 5]  # the first part of each sheet has the header too
+    back = {(r.sheet_name, r.row_no): r.cells[1] for r in read_workbooks(spark, os.path.join(out, "workbooks")).collect()}
+    want = {("华东", n + 1): f"v{n}" for n in range(1, 11)} | {("华东_2", n - 9): f"v{n}" for n in range(11, 18)}
+    assert back == want | {("华东", 1): "a", ("华东_2", 1): "a"}
+
+
 def test_compare_and_reconcile_write_their_outputs(spark, small_dir):
     from tablekit.plans import orders_diff
 
