@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import profile, sheets
 from ..session import job_dir, read_table
+from ..sources.sheet_tables import write_sheet_tables
 
 SHEET = sheets.SHEET
 
@@ -50,19 +51,13 @@ def sheet_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_workbooks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every sheet as a clean table and write one table per sheet.
 
-    Tables are written under ``out_dir`` partitioned by file and sheet, in
-    one overwrite of the whole set: a rerun after a stop replaces partial
-    output, so sheets are neither lost nor doubled. Returns the long form.
+    Tables are written under ``out_dir`` in folders by file and sheet, each
+    under a fixed name: a rerun after a stop writes the whole set again in its
+    place, so sheets are neither lost nor doubled. Returns the long form.
     """
     out_dir = out_dir or job_dir(spark, "workbook_tables")
     long = sheets.load_sheets(_rows(spark, tables_dir))
-    wide_path = f"{out_dir}/tables"
-    (long.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name", "sheet_name").parquet(wide_path))
-    # the written schema keeps partition values as text ('01' stays '01')
-    return spark.read.schema(long.schema).parquet(wide_path).select(
-        "file_name", "sheet_name", "table_name", "row_id", "column_position", "column_name", "value"
-    )
+    return write_sheet_tables(long, f"{out_dir}/tables")
 
 
 def quality_check_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -153,3 +153,19 @@ def test_sheet_names_that_look_like_numbers_stay_text(spark, tmp_out):
     out = workbooks.load_workbooks(spark, tmp_out, os.path.join(tmp_out, "loaded"))
     got = sorted((r.sheet_name, r.column_name, r.value) for r in out.collect())
     assert got == [("01", "a", "1"), ("01", "b", "x"), ("2024", "c", "y")]
+
+
+def test_every_sheet_is_one_table_and_a_rerun_replaces_it(spark, tmp_out):
+    from tablekit.plans import workbooks
+
+    names = [("a=1/2.xlsx", "x y"), ("a=1/2.xlsx", "100%"), ("b'#.xlsx", "x y")]
+    rows = [(*name, n, [f"h{n}", "k"] if n == 1 else [f"v{n}", None], ["s", "s"]) for name in names for n in range(1, 30)]
+    df = spark.createDataFrame(rows, "file_name string, sheet_name string, row_no int, cells array<string>, cell_types array<string>")
+    df.repartition(5).write.parquet(os.path.join(tmp_out, "sheet_rows.parquet"))
+    out = os.path.join(tmp_out, "loaded")
+    for _ in range(2):
+        returned = workbooks.load_workbooks(spark, tmp_out, out)
+    written = spark.read.parquet(os.path.join(out, "tables"))
+    assert sorted(written.select(*returned.columns).collect()) == sorted(returned.collect())
+    assert returned.count() == 28 * len(names)
+    assert len(written.inputFiles()) == len(names)
